@@ -41,7 +41,7 @@ dec AS (SELECT partition, "offset", timestamp, value, is_null, is_obj, """
     + """ FROM obj),
 out AS (SELECT *, CASE WHEN is_null THEN 'tombstone' WHEN NOT is_obj THEN 'not_object'
         WHEN """
-    + " OR ".join(f'"{f}" IS NULL OR isnan("{f}")' for f in FEATURES)
+    + " OR ".join(f'"{f}" IS NULL OR "{f}"::VARCHAR IN (\'nan\', \'-nan\')' for f in FEATURES)
     + """ THEN 'invalid_features'
         WHEN "Time" IS NULL OR "Amount" IS NULL THEN 'null_key' ELSE 'scorable' END AS outcome FROM dec)
 """
