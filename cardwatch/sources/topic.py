@@ -56,12 +56,14 @@ def stream_topic(
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Read a topic as a stream, from the earliest record.
 
     Kafka when ``kafka_options`` is given (``startingOffsets=earliest``),
-    otherwise a Parquet file stream over ``path``.  The trigger limits bound
-    each micro-batch (back-pressure).
+    otherwise a Parquet file stream over the folder ``path`` (``file_glob``
+    keeps matching file names only).  The trigger limits bound each
+    micro-batch (back-pressure).
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
@@ -74,6 +76,8 @@ def stream_topic(
         reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).format("parquet")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
         df = reader.load(path)
     if topic is not None:
         df = df.where(F.col("topic") == F.lit(topic))
