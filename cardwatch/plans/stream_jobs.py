@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cardwatch.functions.messages import encode_transactions
 from cardwatch.operators.reports import chronological, dashboard_summary
 from cardwatch.operators.store import predicted_feed
+from cardwatch.plans.alert_jobs import STORE_CTE
+from cardwatch.plans.message_jobs import DECODED_CTE, MESSAGE_PARSE_OUTCOMES_SQL
 from cardwatch.plans.model_jobs import saved_model, train_model
 from cardwatch.schema import ALERT_FIELDS, ALERT_WRITE_SCHEMA, TRANSACTION_FIELDS
 from cardwatch.session import default_model_path, run_dir
@@ -144,3 +146,13 @@ def end_to_end_fraud_run(spark: SparkSession, data_dir: str, out: str | None = N
     for p in parts[1:]:
         row = row.join(p.select("*", one), "_k")
     return row.drop("_k")
+
+
+# Reference SQL for the stream jobs whose final table is fixed by the input.
+STREAM_UPSERT_ALERT_STORE_SQL = "WITH " + STORE_CTE + "SELECT time, amount, fraud_probability, prediction, clazz FROM store"
+
+STREAM_DECODE_TO_TABLE_SQL = (
+    "WITH " + DECODED_CTE + "SELECT partition, \"offset\", " + ", ".join(f'"{n}"' for n in TRANSACTION_FIELDS) + " FROM out WHERE is_obj"
+)
+
+STREAM_MESSAGE_QUALITY_COUNTS_SQL = MESSAGE_PARSE_OUTCOMES_SQL

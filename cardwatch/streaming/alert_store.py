@@ -18,7 +18,7 @@ batch completes.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.store import has_key, latest_per_key
@@ -46,15 +46,17 @@ class AlertStore:
     def write_batch(self, rows: DataFrame, batch_id: int) -> int:
         """Record one batch of writes; returns how many were skipped for a null key.
 
-        The skipped count is gathered with an ``Observation`` during the
-        write itself, so the batch is read once.
+        The batch is persisted for the two passes (the null-key count and
+        the write) and released afterwards.
         """
-        obs = Observation(f"alert_store_{batch_id}")
         cols = list(dict.fromkeys(self.fields + self.order))
-        observed = rows.select(*cols).observe(obs, F.count_if(~has_key(self.key)).alias("null_key"))
-        kept = observed.where(has_key(self.key))
-        kept.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={int(batch_id)}")
-        return int(obs.get.get("null_key", 0) or 0)
+        batch = rows.select(*cols).persist()
+        try:
+            skipped = batch.agg(F.count_if(~has_key(self.key)).alias("n")).first()["n"]
+            batch.where(has_key(self.key)).write.mode("overwrite").parquet(f"{self.log_path}/batch_id={int(batch_id)}")
+        finally:
+            batch.unpersist()
+        return int(skipped or 0)
 
     def _read_dir(self, path: str) -> DataFrame | None:
         try:
