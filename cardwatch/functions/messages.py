@@ -27,34 +27,28 @@ def decode_transactions(records: DataFrame, keep: list[str] | tuple = ("partitio
     """Parse each record's value into the 31 transaction fields.
 
     Adds ``is_object`` (the value is one JSON object) and ``value_is_null``.
-    The struct from ``from_json`` is flattened with ``inline`` so a filter
-    on the fields later in the plan cannot duplicate the parse per field.
+    The parse and the object test are computed once per record inside one
+    generator (``inline``), so filters on the fields later in the plan
+    reuse the generator's output instead of repeating either per field.
 
-    A value counts as an object when it ends with ``}`` and either parsed
-    cleanly or, after a per-field type error, still reads as an object
-    (``json_object_keys``, evaluated only for those rare rows).  Fields of a
-    non-object are nulled.
+    A value counts as an object when it is non-null, ends with ``}`` and
+    its outermost keys can be read (``json_object_keys``); fields of
+    anything else are nulled.
     """
     text = F.col(value_col).cast("string")
     parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
+    looks_like_object = text.isNotNull() & trimmed.endswith("}") & F.json_object_keys(text).isNotNull()
     flat = records.select(
         *keep,
         F.col(value_col).isNull().alias("value_is_null"),
-        text.alias("_text"),
-        F.inline(F.array(parsed)),
+        F.inline(F.array(F.struct(parsed.alias("_p"), F.coalesce(looks_like_object, F.lit(False)).alias("is_object")))),
     )
-    trimmed = F.expr("trim(TRAILING ' \t\r\n' FROM _text)")
-    is_object = (
-        F.col("_text").isNotNull()
-        & trimmed.endswith("}")
-        & (F.col(_BAD).isNull() | F.json_object_keys(F.col("_text")).isNotNull())
-    )
-    flat = flat.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
     return flat.select(
         *keep,
         "value_is_null",
         "is_object",
-        *[F.when(F.col("is_object"), F.col(c)).alias(c) for c in TRANSACTION_FIELDS],
+        *[F.when(F.col("is_object"), F.col(f"_p.{c}")).alias(c) for c in TRANSACTION_FIELDS],
     )
 
 

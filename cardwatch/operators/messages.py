@@ -14,7 +14,8 @@ def decoded_records(records: DataFrame, keep: list[str] | tuple = ("partition",
     """Distinct records decoded into the 31 fields, with their outcome."""
     keep = list(keep)
     cols = list(dict.fromkeys(keep + ["timestamp"])) if "timestamp" in records.columns else keep
-    decoded = decode_transactions(distinct_records(records), keep=cols)
+    recs = distinct_records(records.select(*dict.fromkeys([*RECORD_ID, *cols, "value"])))
+    decoded = decode_transactions(recs, keep=cols)
     return decoded.withColumn("outcome", record_outcome())
 
 
@@ -30,7 +31,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     The text is the value decoded as UTF-8 with invalid bytes replaced by
     U+FFFD (``make_valid_utf8``); a byte-order mark is kept.
     """
-    recs = distinct_records(records)
+    recs = distinct_records(records.select(*RECORD_ID, "value"))
     decoded = decode_transactions(recs, keep=["partition", "offset", "value"]).withColumn("reason", record_outcome())
     bad = decoded.where(F.col("reason") != F.lit("scorable"))
     return bad.select(
@@ -48,7 +49,7 @@ def producer_retries(records: DataFrame) -> DataFrame:
     a payload re-sent many times shrinks to one row per task before the
     shuffle.
     """
-    recs = distinct_records(records).where(F.col("value").isNotNull())
+    recs = distinct_records(records.select(*RECORD_ID, "timestamp", "value")).where(F.col("value").isNotNull())
     first = F.min_by(F.struct("partition", "offset"), F.struct("timestamp", "partition", "offset"))
     return recs.groupBy("value").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies")).select(
         F.col("_f.partition").alias("first_partition"),

@@ -60,7 +60,9 @@ def read_message_topic(spark: SparkSession, data_dir: str, topic: str | None = N
     records = _records(spark, data_dir)
     if topic is not None:
         records = records.where(F.col("topic") == F.lit(topic))
-    return distinct_records(records).select("partition", "offset", "timestamp", "value")
+    return distinct_records(records.select("topic", "partition", "offset", "timestamp", "value")).select(
+        "partition", "offset", "timestamp", "value"
+    )
 
 
 DECODE_TRANSACTION_MESSAGES_SQL = "WITH " + DECODED_CTE + "SELECT partition, \"offset\", " + ", ".join(

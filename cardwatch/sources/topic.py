@@ -16,12 +16,17 @@ from cardwatch.schema import TOPIC_RECORD_SCHEMA
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, identical_copies: bool = True) -> DataFrame:
     """One row per record: a row delivered twice has the same (topic, partition, offset).
 
-    Copies are identical, so any one survives; the hash aggregate behind
-    ``dropDuplicates`` combines copies map-side before the shuffle.
+    A redelivered record is an identical row, so ``distinct`` over the
+    columns in use removes copies with a hash aggregate combined map-side
+    (the payload is a grouping key, not an aggregate buffer, so no sort is
+    needed).  With ``identical_copies=False`` copies may differ outside the
+    id and ``dropDuplicates`` keeps one of them.
     """
+    if identical_copies:
+        return records.distinct()
     return records.dropDuplicates(RECORD_ID)
 
 
