@@ -75,9 +75,12 @@ def top_keys(decoded: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("long").alias("rank"), "Time", "Amount", "records", "labelled_fraud")
 
 
-def approx_distinct_keys(records: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_keys(records: DataFrame, rsd: float = 0.007) -> DataFrame:
     """HyperLogLog++ estimate of distinct (Time, Amount) keys with both parts non-null.
 
+    ``rsd`` 0.007 gives a standard error near 0.6%, so a 2% error bound holds
+    with a wide margin; each task keeps one fixed-size sketch.
+
     A repeated record carries the same key, so no de-duplication pass is
     needed before the sketch.
     """

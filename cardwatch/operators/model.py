@@ -35,6 +35,14 @@ class FittedModel:
     train: DataFrame
     test: DataFrame
     features: list[str]
+    train_rows: int = 0
+    test_rows: int = 0
+    split: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached split; ``train`` and ``test`` stay usable (recomputed on use)."""
+        if self.split is not None:
+            self.split.unpersist()
 
 
 def build_pipeline(features: list[str], label: str = "Class", **forest) -> Pipeline:
@@ -53,19 +61,28 @@ def training_rows(df: DataFrame, features: list[str], label: str = "Class") -> D
 def fit_model(history: DataFrame, label: str = "Class", prefix: str = "V", weights=(0.7, 0.3), seed: int = 1, **forest) -> FittedModel:
     """Select features, keep trainable rows, split them 70/30 with ``seed`` and fit the forest.
 
+    The split is cached for the passes that follow (sizes, fit, test
+    scoring); the sizes and the class check come from one aggregate.
     One-class input is rejected: the forest would give a one-element
     probability vector and no fraud probability.
     """
     features = feature_columns(history, prefix)
     rows = training_rows(history, features, label).select(*history.columns)
-    split = train_test_split(rows, weights, seed)
-    train = split.where(F.col("is_train")).drop("is_train")
-    test = split.where(~F.col("is_train")).drop("is_train")
-    classes = train.agg(F.countDistinct(label).alias("k")).first()["k"]
-    if classes < 2:
+    split = train_test_split(rows, weights, seed).persist()
+    is_train = F.col("is_train")
+    stats = split.agg(
+        F.count_if(is_train).alias("train"),
+        F.count_if(~is_train).alias("test"),
+        F.min(F.when(is_train, F.col(label))).alias("lo"),
+        F.max(F.when(is_train, F.col(label))).alias("hi"),
+    ).first()
+    if stats["lo"] is None or stats["lo"] == stats["hi"]:
+        split.unpersist()
         raise ValueError("training rows hold a single class; a fraud model needs both")
+    train = split.where(is_train).drop("is_train")
+    test = split.where(~is_train).drop("is_train")
     model = build_pipeline(features, label, **forest).fit(train)
-    return FittedModel(model=model, train=train, test=test, features=features)
+    return FittedModel(model, train, test, features, int(stats["train"]), int(stats["test"]), split)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -97,25 +114,27 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) ->
 
 
 def evaluate(scored: DataFrame, label: str = "Class") -> DataFrame:
-    """One row: rows, positives, exact AUC of ``fraud_probability`` and the confusion counts."""
+    """One row: rows, positives, exact AUC of ``fraud_probability`` and the confusion counts.
+
+    The scored rows are cached while the AUC and the counts are computed,
+    then the one-row result is returned as a small DataFrame.
+    """
     y = F.col(label).cast("double")
-    labelled = scored.where(y.isin(0.0, 1.0))
-    auc = exact_auc(labelled, "fraud_probability", label)
-    pred = F.col("prediction") == 1.0
-    conf = labelled.agg(
-        F.count_if(pred & (y == 1.0)).alias("tp"),
-        F.count_if(pred & (y == 0.0)).alias("fp"),
-        F.count_if(~pred & (y == 1.0)).alias("fn"),
-        F.count_if(~pred & (y == 0.0)).alias("tn"),
-    )
-    # Both sides are single rows: a one-row join on a constant key.
-    joined = auc.withColumn("_k", F.lit(1)).join(conf.withColumn("_k", F.lit(1)), "_k", "full")
-    return joined.select(
-        F.coalesce("rows", F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).cast("long").alias("rows"),
-        F.coalesce("positives", F.col("tp") + F.col("fn")).cast("long").alias("positives"),
-        "auc",
-        "tp",
-        "fp",
-        "fn",
-        "tn",
+    labelled = scored.where(y.isin(0.0, 1.0)).select(F.col(label), "fraud_probability", "prediction").persist()
+    try:
+        auc = exact_auc(labelled, "fraud_probability", label).first()
+        pred = F.col("prediction") == 1.0
+        conf = labelled.agg(
+            F.count_if(pred & (y == 1.0)).alias("tp"),
+            F.count_if(pred & (y == 0.0)).alias("fp"),
+            F.count_if(~pred & (y == 1.0)).alias("fn"),
+            F.count_if(~pred & (y == 0.0)).alias("tn"),
+        ).first()
+    finally:
+        labelled.unpersist()
+    rows = conf["tp"] + conf["fp"] + conf["fn"] + conf["tn"]
+    spark = scored.sparkSession
+    return spark.createDataFrame(
+        [(rows, conf["tp"] + conf["fn"], auc["auc"] if auc else None, conf["tp"], conf["fp"], conf["fn"], conf["tn"])],
+        "rows bigint, positives bigint, auc double, tp bigint, fp bigint, fn bigint, tn bigint",
     )

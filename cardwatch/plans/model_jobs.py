@@ -40,9 +40,14 @@ def train_model(spark: SparkSession, history: DataFrame, model_path: str, label:
     """
     fitted = Mo.fit_model(history, label=label)
     Mo.save_model(fitted.model, model_path)
-    sizes = fitted.train.agg(F.count(F.lit(1)).alias("n")).first()["n"], fitted.test.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    auc_row = exact_auc(Mo.score(fitted.model, fitted.test), "fraud_probability", label).first()
+    scored = Mo.score(fitted.model, fitted.test, keep=[label]).persist()
+    try:
+        auc_row = exact_auc(scored, "fraud_probability", label).first()
+    finally:
+        scored.unpersist()
+        fitted.release()
     auc = auc_row["auc"] if auc_row is not None else None
+    sizes = fitted.train_rows, fitted.test_rows
     print(f"[MODEL EVALUATION] AUC = {auc:.4f}" if auc is not None else "[MODEL EVALUATION] AUC = n/a (one class in test rows)")
     result = spark.createDataFrame([(int(sizes[0]), int(sizes[1]), auc)], "train_rows bigint, test_rows bigint, auc double")
     return fitted, result
