@@ -110,3 +110,40 @@ def auc_from_bins(bins: DataFrame, bin_col: str, by: list[str] | tuple = ()) ->
         F.col("_P").cast("long").alias("positives"),
         F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_num") / (F.col("_P") * F.col("_N"))).alias("auc"),
     )
+
+
+def binned_auc(
+    df: DataFrame,
+    score: str,
+    label: str,
+    by: list[str] | tuple = (),
+    bins: int = 1000,
+) -> DataFrame:
+    """ROC AUC estimated from at most ``bins`` score bins per group; ``rows`` and ``positives`` exact.
+
+    Bins are equal steps of the same monotone map as the exact form, on a
+    robust scale (median and interquartile range from a small
+    ``percentile_approx`` sketch), so outliers do not squeeze the bulk of
+    the scores into a few bins.  Ties inside a bin count half.
+    """
+    g = list(by)
+    base = df.select(*g, F.col(score).cast("double").alias("_s"), F.col(label).cast("double").alias("_y")).where(
+        F.col("_s").isNotNull() & ~F.isnan("_s") & F.col("_y").isin(0.0, 1.0)
+    )
+    finite = F.when(F.abs(F.col("_s")) < F.lit(float("inf")), F.col("_s"))
+    stats = base.groupBy(*g).agg(F.percentile_approx(finite, [0.25, 0.5, 0.75], 10000).alias("_q"))
+    iqr = F.col("_q")[2] - F.col("_q")[0]
+    stats = stats.select(
+        *g,
+        F.coalesce(F.col("_q")[1], F.lit(0.0)).alias("_c"),
+        F.when(iqr > 0, iqr / F.lit(1.349)).otherwise(F.lit(1.0)).alias("_sd"),
+    )
+    if g:
+        keyed = base.join(stats, g)
+        center, scale = F.col("_c"), F.col("_sd")
+    else:
+        row = stats.first()
+        keyed, center, scale = base, F.lit(float(row["_c"])), F.lit(float(row["_sd"]))
+    keyed = keyed.withColumn("_b", _block("_s", center, scale, bins - 1))
+    counts = keyed.groupBy(*g, "_b").agg(F.sum("_y").alias("_p"), F.sum(F.lit(1.0) - F.col("_y")).alias("_n"))
+    return auc_from_bins(counts, "_b", by=g)

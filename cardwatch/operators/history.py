@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.auc import auc_from_bins, exact_auc
+from cardwatch.functions.auc import binned_auc, exact_auc
 from cardwatch.functions.features import usable_features
 from cardwatch.schema import FEATURES, TRANSACTION_FIELDS
 
@@ -80,29 +79,16 @@ def feature_auc(df: DataFrame, features: list[str] = FEATURES, label: str = "Cla
 def feature_auc_binned(
     df: DataFrame, features: list[str] = FEATURES, label: str = "Class", bins: int = 1000
 ) -> DataFrame:
-    """ROC AUC of each feature estimated from at most ``bins`` quantile bins.
+    """ROC AUC of each feature estimated from at most ``bins`` bins per feature.
 
-    ``QuantileDiscretizer`` learns the bin edges of every feature in one
-    sketching pass (the edges, ``bins`` per feature, are all that reaches
-    the driver); each value then falls in a bin by binary search, and the
-    AUC is read off per-bin counts.  ``rows`` and ``positives`` stay exact.
+    One small sketch per feature (median and interquartile range) sets a
+    robust scale, each value falls in one of ``bins`` equal steps of a
+    monotone map of that scale, and the AUC is read off per-bin counts
+    with ties inside a bin counted half.  ``rows`` and ``positives`` stay
+    exact.  All features run in one job over the unpivoted rows.
     """
-    labelled = df.where(F.col(label).isNotNull())
-    bin_cols = [f"_bin_{c}" for c in features]
-    disc = QuantileDiscretizer(
-        numBuckets=bins, inputCols=list(features), outputCols=bin_cols, handleInvalid="keep", relativeError=1e-4
-    )
-    binned = disc.fit(labelled).transform(labelled)
-    # Unpivot value and bin together; NaN values (kept in an extra bin) are dropped here.
-    pairs = binned.select(
-        F.col(label).cast("double").alias("_y"),
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value"), F.col(b).alias("bin")) for c, b in zip(features, bin_cols)])
-        ).alias("_f"),
-    ).select("_y", "_f.*")
-    pairs = pairs.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("_y").isin(0.0, 1.0))
-    counts = pairs.groupBy("name", "bin").agg(F.sum("_y").alias("_p"), F.sum(F.lit(1.0) - F.col("_y")).alias("_n"))
-    return auc_from_bins(counts, "bin", by=["name"])
+    long = long_features(df.where(F.col(label).isNotNull()), features, [label])
+    return binned_auc(long, "value", label, by=["name"], bins=bins)
 
 
 def train_test_split(df: DataFrame, weights=(0.7, 0.3), seed: int = 1) -> DataFrame:
