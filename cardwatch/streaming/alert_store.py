@@ -68,22 +68,31 @@ class AlertStore:
         """Every recorded write with its ``batch_id``; None before the first batch."""
         return self._read_dir(self.log_path)
 
+    def _latest_snapshot(self) -> tuple[DataFrame | None, int | None]:
+        snaps = self._read_dir(self.snapshot_path)
+        if snaps is None:
+            return None, None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None, None
+        return snaps.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+
     def read(self) -> DataFrame:
         """The resolved store: one row per key, the last write by ``order`` holding.
 
-        Empty (with the store's columns) before anything was written.
+        Reads the newest snapshot plus the batches after it.  Empty (with
+        the store's columns) before anything was written.
         """
         payload = [c for c in dict.fromkeys(self.fields + self.order) if c not in self.key]
         parts = []
-        snap = self._read_dir(self.snapshot_path)
+        snap, upto = self._latest_snapshot()
         log = self.log()
         if snap is not None:
-            upto = snap.agg(F.max("batch_id")).first()[0]
             parts.append(snap)
-            if log is not None and upto is not None:
+            if log is not None:
                 log = log.where(F.col("batch_id") > F.lit(upto))
         if log is not None:
-            parts.append(log)
+            parts.append(log.drop("batch_id"))
         if not parts:
             schema = ", ".join(f"{c} double" for c in self.fields)
             return self.spark.createDataFrame([], schema)
@@ -93,16 +102,25 @@ class AlertStore:
         return latest_per_key(rows, self.key, self.order, payload).select(*self.fields, *[c for c in self.order if c not in self.fields])
 
     def compact(self, upto_batch: int) -> None:
-        """Fold all batches up to ``upto_batch`` into the resolved snapshot."""
+        """Fold all batches up to ``upto_batch`` into a new snapshot version.
+
+        Each version is written once to its own ``upto=N`` folder and never
+        overwritten, so a failed compaction leaves the previous version and
+        the log intact; readers take the newest version and the batches
+        after it.  Log batches are kept (a replayed batch at or below the
+        snapshot is already folded in and is skipped by readers).
+        """
         log = self.log()
         if log is None:
             return
+        snap, upto = self._latest_snapshot()
         rows = log.where(F.col("batch_id") <= F.lit(int(upto_batch)))
-        snap = self._read_dir(self.snapshot_path)
-        if snap is not None:
-            rows = snap.unionByName(rows, allowMissingColumns=True)
+        if upto is not None:
+            if upto >= upto_batch:
+                return
+            rows = snap.unionByName(rows.where(F.col("batch_id") > F.lit(upto)).drop("batch_id"), allowMissingColumns=True)
+        else:
+            rows = rows.drop("batch_id")
         payload = [c for c in dict.fromkeys(self.fields + self.order) if c not in self.key]
-        resolved = latest_per_key(rows, self.key, self.order, payload).withColumn("batch_id", F.lit(int(upto_batch)))
-        tmp = f"{self.path}/snapshot_next_{int(upto_batch)}"
-        resolved.write.mode("overwrite").parquet(tmp)
-        self.spark.read.parquet(tmp).write.mode("overwrite").parquet(self.snapshot_path)
+        resolved = latest_per_key(rows, self.key, self.order, payload)
+        resolved.write.mode("errorifexists").parquet(f"{self.snapshot_path}/upto={int(upto_batch)}")

@@ -72,6 +72,7 @@ def start_alert_scoring(
     preview_rows: int = 20,
     trigger: dict | None = None,
     name: str | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Score the topic stream and upsert alerts into the keyed store at ``store_path``.
 
@@ -92,13 +93,28 @@ def start_alert_scoring(
                 batch.select(*ALERT_FIELDS).show(preview_rows, truncate=False)
             skipped = store.write_batch(batch, batch_id)
             _append_metrics(spark, metrics, batch_id, {"null_key_alerts": skipped})
+            _maybe_compact(store, batch_id, compact_every)
         finally:
             batch.unpersist()
 
     return _start(scored_alerts(records, model), handle, checkpoint, trigger, name)
 
 
-def start_alert_upserts(writes: DataFrame, store_path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+def _maybe_compact(store: AlertStore, batch_id: int, every: int | None) -> None:
+    # Fold the log into a new snapshot version every ``every`` batches, so
+    # reads of the store scan one snapshot plus fewer than ``every`` batches.
+    if every and (int(batch_id) + 1) % every == 0:
+        store.compact(int(batch_id))
+
+
+def start_alert_upserts(
+    writes: DataFrame,
+    store_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str | None = None,
+    compact_every: int | None = 50,
+) -> StreamingQuery:
     """Apply a stream of alert writes to the keyed store; null-key writes are dropped and counted."""
     spark = writes.sparkSession
     store = AlertStore(spark, store_path, order=WRITE_ORDER)
@@ -106,6 +122,7 @@ def start_alert_upserts(writes: DataFrame, store_path: str, checkpoint: str, tri
     def handle(batch: DataFrame, batch_id: int) -> None:
         skipped = store.write_batch(batch, batch_id)
         _append_metrics(spark, f"{store_path}/metrics", batch_id, {"null_key_writes": skipped})
+        _maybe_compact(store, batch_id, compact_every)
 
     return _start(writes, handle, checkpoint, trigger, name)
 
@@ -117,6 +134,7 @@ def start_dashboard_refresh(
     checkpoint: str,
     every: str = "3 seconds",
     name: str | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Keep the dashboard figures current while alert writes stream in.
 
@@ -131,6 +149,7 @@ def start_dashboard_refresh(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch, batch_id)
+        _maybe_compact(store, batch_id, compact_every)
         figures = dashboard_summary(predicted_feed(store.read())).withColumn("refreshed_at", F.current_timestamp())
         figures.write.mode("overwrite").parquet(f"{figures_path}/batch_id={int(batch_id)}")
 

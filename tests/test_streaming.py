@@ -76,6 +76,18 @@ def test_compaction_keeps_the_store(spark, data, scratch):
     store = AlertStore(spark, store_path, order=Q.WRITE_ORDER)
     store.compact(1)
     assert_same(store.read().select(*ALERT_FIELDS), duck(data), STREAM_UPSERT_ALERT_STORE_SQL)
+    store.compact(2)
+    store.compact(2)  # already folded: nothing to do
+    assert_same(store.read().select(*ALERT_FIELDS), duck(data), STREAM_UPSERT_ALERT_STORE_SQL)
+
+
+def test_streams_compact_as_they_go(spark, data, scratch):
+    first, rest, files = _split(spark, os.path.join(data, "alert_writes.parquet"), scratch, ["write_id"], 5)
+    store_path = os.path.join(scratch, "store")
+    Q.start_alert_upserts(_writes_stream(spark, first), store_path, os.path.join(scratch, "ck"), compact_every=2).awaitTermination()
+    assert len(glob.glob(os.path.join(store_path, "snapshot", "upto=*"))) == 2
+    store = AlertStore(spark, store_path, order=Q.WRITE_ORDER)
+    assert_same(store.read().select(*ALERT_FIELDS), duck(data), STREAM_UPSERT_ALERT_STORE_SQL)
 
 
 def test_decode_table_stores_each_record_once(spark, data, scratch):
