@@ -11,11 +11,17 @@ from cardwatch.sources.topic import RECORD_ID, distinct_records
 
 
 def decoded_records(records: DataFrame, keep: list[str] | tuple = ("partition", "offset")) -> DataFrame:
-    """Distinct records decoded into the 31 fields, with their outcome."""
+    """Distinct records decoded into the 31 fields, with their outcome.
+
+    Each delivered row is decoded where it is read and copies are removed
+    afterwards by record id: the shuffle then carries fixed-width decoded
+    values instead of the raw payloads, stays a hash aggregate, and drops
+    the columns a query does not use.
+    """
     keep = list(keep)
     cols = list(dict.fromkeys(keep + ["timestamp"])) if "timestamp" in records.columns else keep
-    recs = distinct_records(records.select(*dict.fromkeys([*RECORD_ID, *cols, "value"])))
-    decoded = decode_transactions(recs, keep=cols)
+    ids = list(dict.fromkeys([*RECORD_ID, *cols]))
+    decoded = decode_transactions(records.select(*ids, "value"), keep=ids).dropDuplicates(RECORD_ID)
     return decoded.withColumn("outcome", record_outcome())
 
 
@@ -28,12 +34,15 @@ def outcome_counts(decoded: DataFrame) -> DataFrame:
 def quarantine(records: DataFrame) -> DataFrame:
     """Every distinct record that cannot be scored or stored, with the reason and its text.
 
-    The text is the value decoded as UTF-8 with invalid bytes replaced by
-    U+FFFD (``make_valid_utf8``); a byte-order mark is kept.
+    Outcomes are decided where the rows are read; only the rejected rows
+    (a small share) are de-duplicated, so the raw payloads of good records
+    never cross a shuffle.  The text is the value decoded as UTF-8 with
+    invalid bytes replaced by U+FFFD (``make_valid_utf8``); a byte-order
+    mark is kept.
     """
-    recs = distinct_records(records.select(*RECORD_ID, "value"))
-    decoded = decode_transactions(recs, keep=["partition", "offset", "value"]).withColumn("reason", record_outcome())
-    bad = decoded.where(F.col("reason") != F.lit("scorable"))
+    decoded = decode_transactions(records.select(*RECORD_ID, "value"), keep=[*RECORD_ID, "value"])
+    bad = decoded.withColumn("reason", record_outcome()).where(F.col("reason") != F.lit("scorable"))
+    bad = distinct_records(bad.select(*RECORD_ID, "reason", "value"))
     return bad.select(
         "partition",
         "offset",
