@@ -22,6 +22,7 @@ from cardwatch.functions.auc import exact_auc
 from cardwatch.functions.bands import DECISION_THRESHOLD
 from cardwatch.functions.features import feature_columns, finite_features, usable_features
 from cardwatch.operators.history import train_test_split
+from cardwatch.sources.topic import spread_small_input
 
 # Forest settings: 20 trees of depth 5, Spark's other defaults, a fixed seed.
 FOREST_PARAMS = {"numTrees": 20, "maxDepth": 5, "seed": 1}
@@ -67,7 +68,8 @@ def fit_model(history: DataFrame, label: str = "Class", prefix: str = "V", weigh
     probability vector and no fraud probability.
     """
     features = feature_columns(history, prefix)
-    rows = training_rows(history, features, label).select(*history.columns)
+    # A small history stored as one row group would train in one task.
+    rows = spread_small_input(training_rows(history, features, label).select(*history.columns))
     split = train_test_split(rows, weights, seed).persist()
     is_train = F.col("is_train")
     stats = split.agg(
