@@ -19,7 +19,7 @@ from cardwatch.operators import model as Mo
 from cardwatch.operators.reports import dashboard_summary
 from cardwatch.operators.store import predicted_feed
 from cardwatch.schema import ALERT_FIELDS, OUTCOMES, TRANSACTION_FIELDS
-from cardwatch.sources.topic import RECORD_ID
+from cardwatch.sources.topic import RECORD_ID, spread_small_input
 from cardwatch.streaming.alert_store import AlertStore
 from cardwatch.streaming.record_log import RecordLog
 
@@ -86,8 +86,10 @@ def start_alert_scoring(
     store = AlertStore(spark, store_path, order=RECORD_ORDER)
     metrics = f"{store_path}/metrics"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(RECORD_ID).persist()
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        # Each micro-batch is a plain DataFrame: parse and score it as a batch,
+        # spread over the cores when the batch arrived in few partitions.
+        batch = scored_alerts(spread_small_input(raw), model).dropDuplicates(RECORD_ID).persist()
         try:
             if preview_rows and not batch.isEmpty():
                 batch.select(*ALERT_FIELDS).show(preview_rows, truncate=False)
@@ -97,7 +99,7 @@ def start_alert_scoring(
         finally:
             batch.unpersist()
 
-    return _start(scored_alerts(records, model), handle, checkpoint, trigger, name)
+    return _start(records.select(*RECORD_ID, "timestamp", "value"), handle, checkpoint, trigger, name)
 
 
 def _maybe_compact(store: AlertStore, batch_id: int, every: int | None) -> None:
@@ -173,10 +175,8 @@ def start_decode_to_table(
     spark = records.sparkSession
     table = RecordLog(spark, table_path)
     quarantine = RecordLog(spark, quarantine_path)
-    decoded = decode_transactions(records, keep=[*RECORD_ID, "value"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        batch = decode_transactions(spread_small_input(raw), keep=[*RECORD_ID, "value"]).persist()
         try:
             table.write_new(batch.where("is_object").select(*RECORD_ID, *TRANSACTION_FIELDS), batch_id)
             quarantine.write_new(
@@ -190,7 +190,7 @@ def start_decode_to_table(
         finally:
             batch.unpersist()
 
-    return _start(decoded, handle, checkpoint, trigger, name)
+    return _start(records.select(*RECORD_ID, "value"), handle, checkpoint, trigger, name)
 
 
 def start_quality_counts(records: DataFrame, seen_path: str, counts_path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -202,14 +202,13 @@ def start_quality_counts(records: DataFrame, seen_path: str, counts_path: str, c
     """
     spark = records.sparkSession
     seen = RecordLog(spark, seen_path)
-    decoded = decode_transactions(records, keep=list(RECORD_ID)).withColumn("outcome", record_outcome())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = seen.write_new(batch.select(*RECORD_ID, "outcome"), batch_id)
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        decoded = decode_transactions(spread_small_input(raw), keep=list(RECORD_ID)).withColumn("outcome", record_outcome())
+        new = seen.write_new(decoded.select(*RECORD_ID, "outcome"), batch_id)
         counts = new.groupBy("outcome").agg(F.count(F.lit(1)).alias("records")).withColumn("batch_id", F.lit(int(batch_id)))
         counts.write.mode("overwrite").parquet(f"{counts_path}/batch_id={int(batch_id)}")
 
-    return _start(decoded, handle, checkpoint, trigger, name)
+    return _start(records.select(*RECORD_ID, "value"), handle, checkpoint, trigger, name)
 
 
 def running_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -232,13 +231,14 @@ def start_record_scoring(
     """
     spark = records.sparkSession
     table = RecordLog(spark, table_path)
-    if alerts_only:
-        scored = scored_alerts(records, model).drop("timestamp")
-    else:
-        decoded = decode_transactions(records, keep=list(RECORD_ID))
-        scored = Mo.score(model, decoded, keep=[*RECORD_ID, "Time", "Amount", "Class"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write_new(batch, batch_id)
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        batch = spread_small_input(raw)
+        if alerts_only:
+            scored = scored_alerts(batch, model).drop("timestamp")
+        else:
+            decoded = decode_transactions(batch, keep=list(RECORD_ID))
+            scored = Mo.score(model, decoded, keep=[*RECORD_ID, "Time", "Amount", "Class"])
+        table.write_new(scored, batch_id)
 
-    return _start(scored, handle, checkpoint, trigger, name)
+    return _start(records.select(*RECORD_ID, "timestamp", "value"), handle, checkpoint, trigger, name)
