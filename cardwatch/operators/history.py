@@ -91,12 +91,18 @@ def feature_auc_binned(
     return binned_auc(long, "value", label, by=["name"], bins=bins)
 
 
-def train_test_split(df: DataFrame, weights=(0.7, 0.3), seed: int = 1) -> DataFrame:
+def train_test_split(df: DataFrame, weights=(0.7, 0.3), seed: int = 1, key: str | None = None) -> DataFrame:
     """Every row once with ``is_train``, from one seeded uniform draw per row.
 
     ``rand(seed)`` is seeded per partition, so the same input and
     partitioning give the same split; unlike two ``randomSplit`` samples,
-    the rows are read once and each lands on exactly one side.
+    the rows are read once and each lands on exactly one side.  With
+    ``key`` the draw is a hash of that column and the seed instead, so a
+    row keeps its side whatever the partitioning.
     """
     share = weights[0] / float(sum(weights))
-    return df.withColumn("is_train", F.rand(seed) < F.lit(share))
+    if key is None:
+        draw = F.rand(seed)
+    else:
+        draw = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return df.withColumn("is_train", draw < F.lit(share))
