@@ -9,8 +9,6 @@ empty or non-object value, or text that is not JSON, gives all nulls.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +84,3 @@ def encode_transactions(df: DataFrame, fields: list[str] = TRANSACTION_FIELDS) -
     text = F.regexp_replace(F.regexp_replace(text, ":-Infinity", ":-1e999"), ":Infinity", ":1e999")
     return df.select(F.lit(None).cast("binary").alias("key"), text.cast("binary").alias("value"))
 
-
-def any_of(preds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, preds)

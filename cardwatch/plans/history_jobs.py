@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch.functions.features import assemble_feature_array, drop_invalid_feature_rows as _drop_invalid
 from cardwatch.functions.features import feature_columns

@@ -21,11 +21,6 @@ CASES = [
 ]
 
 
-def _flatten(df):
-    # Arrays compare element-wise once turned into tuples.
-    return df
-
-
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, root, sf, job, sql):
