@@ -162,3 +162,41 @@ def test_hand_written_alerts(spark, scratch):
     assert (s.max_amount, s.last_time) == (100.0, 20.0)
     empty = dashboard_summary(feed.where("false")).collect()[0]
     assert (empty.total, empty.avg_probability, empty.avg_amount, empty.max_amount, empty.last_time) == (0, None, None, 0.0, 0.0)
+
+
+def test_scoring_stream_restart_equals_batch(spark, root, scratch):
+    from cardwatch.operators import model as Mo
+    from cardwatch.operators.store import latest_per_key
+    from cardwatch.plans.model_jobs import train_model
+    from cardwatch.sources.topic import distinct_records
+    from cardwatch.sources.tables import read_table
+
+    data = os.path.join(root, "sf0.01")
+    model_path = os.path.join(scratch, "model")
+    train_model(spark, read_table(spark, data, "txn_history"), model_path)
+    model = Mo.load_model(model_path)
+    first, rest, files = _split(spark, os.path.join(data, "txn_messages.parquet"), scratch, ["offset"], 4)
+    later = _move_half(first, rest, files)
+    store_path, ck = os.path.join(scratch, "store"), os.path.join(scratch, "ck")
+
+    def run():
+        q = Q.start_alert_scoring(stream_topic(spark, path=first, max_files_per_trigger=1), model, store_path, ck, preview_rows=0)
+        q.awaitTermination()
+
+    run()
+    for f in later:
+        os.rename(os.path.join(rest, os.path.basename(f)), os.path.join(first, os.path.basename(f)))
+    run()
+    commits = sorted(glob.glob(os.path.join(ck, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    os.remove(commits[-1])
+    crc = os.path.join(os.path.dirname(commits[-1]), "." + os.path.basename(commits[-1]) + ".crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run()
+    streamed = AlertStore(spark, store_path, order=Q.RECORD_ORDER).read().select(*ALERT_FIELDS)
+
+    records = distinct_records(spark.read.parquet(os.path.join(data, "txn_messages.parquet")))
+    alerts = Q.scored_alerts(records, model).where(F.col("time").isNotNull() & F.col("amount").isNotNull())
+    batch = latest_per_key(alerts, ["time", "amount"], Q.RECORD_ORDER, ["fraud_probability", "prediction", "clazz"])
+    diff = streamed.exceptAll(batch.select(*ALERT_FIELDS)).count() + batch.select(*ALERT_FIELDS).exceptAll(streamed).count()
+    assert diff == 0 and streamed.count() > 0
