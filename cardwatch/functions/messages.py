@@ -21,6 +21,15 @@ _PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_BAD, T.Stri
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false"}
 
 
+# A bare NaN or infinity token after a key: accepted by Spark's reader, not strict JSON.
+_BARE_NON_NUMBER = r'"[^"\\]*"\s*:\s*[+-]?(NaN|INF|Infinity)\s*[,}\]]'
+
+
+def _quoted_value(name: str) -> str:
+    # The field's value is a JSON string (Spark reads "Infinity"-like strings as numbers).
+    return '"' + name + r'"\s*:\s*"'
+
+
 def decode_transactions(records: DataFrame, keep: list[str] | tuple = ("partition", "offset"), value_col: str = "value") -> DataFrame:
     """Parse each record's value into the 31 transaction fields.
 
@@ -29,25 +38,44 @@ def decode_transactions(records: DataFrame, keep: list[str] | tuple = ("partitio
     generator (``inline``), so filters on the fields later in the plan
     reuse the generator's output instead of repeating either per field.
 
-    A value counts as an object when it is non-null, ends with ``}`` and
-    its outermost keys can be read (``json_object_keys``); fields of
-    anything else are nulled.
+    A value counts as an object when it is non-null, ends with ``}``, its
+    outermost keys can be read (``json_object_keys``) and it holds no bare
+    NaN or infinity token (checked only when such a word occurs); fields of
+    anything else are nulled.  An infinite field that came from a quoted
+    string is nulled too: only JSON numbers (too large: infinity) and the
+    text "NaN" give numbers.
     """
     text = F.col(value_col).cast("string")
     parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
     trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    looks_like_object = text.isNotNull() & trimmed.endswith("}") & F.json_object_keys(text).isNotNull()
+    maybe_bare = text.contains("NaN") | text.contains("Inf") | text.contains("INF")
+    looks_like_object = (
+        text.isNotNull()
+        & trimmed.endswith("}")
+        & F.json_object_keys(text).isNotNull()
+        & ~(maybe_bare & text.rlike(_BARE_NON_NUMBER))
+    )
     flat = records.select(
         *keep,
         F.col(value_col).isNull().alias("value_is_null"),
-        F.inline(F.array(F.struct(parsed.alias("_p"), F.coalesce(looks_like_object, F.lit(False)).alias("is_object")))),
-    )
-    return flat.select(
-        *keep,
-        "value_is_null",
-        "is_object",
-        *[F.when(F.col("is_object"), F.col(f"_p.{c}")).alias(c) for c in TRANSACTION_FIELDS],
+        F.inline(
+            F.array(
+                F.struct(
+                    parsed.alias("_p"),
+                    F.coalesce(looks_like_object, F.lit(False)).alias("is_object"),
+                    text.alias("_text"),
+                )
+            )
+        ),
     )
+    inf = F.lit(float("inf"))
+
+    def field(c: str):
+        v = F.col(f"_p.{c}")
+        from_string = (F.abs(v) == inf) & F.col("_text").rlike(_quoted_value(c))
+        return F.when(F.col("is_object") & ~from_string, v).alias(c)
+
+    return flat.select(*keep, "value_is_null", "is_object", *[field(c) for c in TRANSACTION_FIELDS])
 
 
 def record_outcome() -> Column:
@@ -81,6 +109,8 @@ def encode_transactions(df: DataFrame, fields: list[str] = TRANSACTION_FIELDS) -
             c = F.when(~F.isnan(c), c)
         cols.append(c.alias(f.name))
     text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-    text = F.regexp_replace(F.regexp_replace(text, ":-Infinity", ":-1e999"), ":Infinity", ":1e999")
+    # to_json writes infinities as the strings "Infinity" and "-Infinity"; every
+    # field here is a number, so those strings can only be infinities.
+    text = F.regexp_replace(F.regexp_replace(text, ':"-Infinity"', ":-1e999"), ':"Infinity"', ":1e999")
     return df.select(F.lit(None).cast("binary").alias("key"), text.cast("binary").alias("value"))
 

@@ -64,6 +64,9 @@ def test_decode_rules(spark):
         None,
         "﻿{\"Time\":5.0}",
         '{"Time":1} trailing',
+        '{"Time":NaN,"Amount":1}',
+        '{"Time":"Infinity","Amount":1,"V1":"-INF"}',
+        '{"note":"a \\"x\\": NaN, b","Time":1}',
     ]
     df = spark.createDataFrame([(i, p.encode() if p is not None else None) for i, p in enumerate(payloads)], "offset long, value binary")
     out = {r.offset: r for r in decode_transactions(df, keep=["offset"]).withColumn("outcome", record_outcome()).collect()}
@@ -76,6 +79,9 @@ def test_decode_rules(spark):
     for i in (6, 7, 8, 9, 11, 12):
         assert not out[i].is_object and out[i].Time is None and out[i].outcome == "not_object", i
     assert out[10].outcome == "tombstone"
+    assert not out[13].is_object and out[13].Amount is None
+    assert out[14].is_object and out[14].Time is None and out[14].V1 is None and out[14].Amount == 1.0
+    assert out[15].is_object and out[15].Time == 1.0
     assert out[0].outcome == "invalid_features"
 
 
