@@ -41,6 +41,14 @@ def write_lag(writes: DataFrame, start_epoch: int, late_after: float = 600.0) ->
     )
 
 
+def late_writes(writes: DataFrame, start_epoch: int, late_after: float = 600.0) -> DataFrame:
+    """Each write applied more than ``late_after`` seconds after its transaction, with its lag."""
+    lag = F.unix_micros(F.col("write_ts")) / F.lit(1e6) - (F.lit(float(start_epoch)) + F.col("time"))
+    return writes.where(has_key()).select(
+        "write_id", "batch_id", "time", "amount", "write_ts", "prediction", lag.alias("lag_seconds")
+    ).where(F.col("lag_seconds") > F.lit(late_after))
+
+
 def feature_drift(decoded: DataFrame, history: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Per hour of the capture window and feature: the topic's mean against the training history.
 

@@ -34,6 +34,24 @@ def alert_write_lag(spark: SparkSession, data_dir: str, late_after: float = 600.
     return Mon.write_lag(read_table(spark, data_dir, "alert_writes"), int(start or 0), late_after)
 
 
+LATE_ALERT_WRITES_SQL = (
+    "WITH "
+    + DECODED_CTE
+    + """,
+s AS (SELECT floor(median(epoch(timestamp) - "Time"))::BIGINT AS start_epoch FROM out WHERE "Time" IS NOT NULL AND isfinite("Time")),
+w AS (SELECT write_id, batch_id, time, amount, write_ts, prediction, epoch(write_ts) - (s.start_epoch + time) AS lag_seconds
+      FROM alert_writes, s WHERE time IS NOT NULL AND amount IS NOT NULL)
+SELECT * FROM w WHERE lag_seconds > 600"""
+)
+
+
+def late_alert_writes(spark: SparkSession, data_dir: str, late_after: float = 600.0) -> DataFrame:
+    """The individual alert writes applied more than ``late_after`` seconds after their transaction."""
+    decoded = decoded_records(read_table(spark, data_dir, "txn_messages"))
+    start = Mon.capture_start(decoded).first()["start_epoch"]
+    return Mon.late_writes(read_table(spark, data_dir, "alert_writes"), int(start or 0), late_after)
+
+
 _FEATURE_LIST = ", ".join(f'"{f}"' for f in FEATURES)
 
 FEATURE_DRIFT_BY_HOUR_SQL = (

@@ -22,3 +22,9 @@ def test_write_lag(spark, root, sf):
 def test_feature_drift(spark, root, sf):
     data = os.path.join(root, sf)
     assert_same(J.feature_drift_by_hour(spark, data), duck(data), J.FEATURE_DRIFT_BY_HOUR_SQL, rel=1e-6)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_late_writes(spark, root, sf):
+    data = os.path.join(root, sf)
+    assert_same(J.late_alert_writes(spark, data), duck(data), J.LATE_ALERT_WRITES_SQL, rel=1e-6)
