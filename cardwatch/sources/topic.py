@@ -8,6 +8,7 @@ same DataFrame, so every downstream job serves either.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        # Sessions without RDD access (Spark Connect): leave the input as it is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
