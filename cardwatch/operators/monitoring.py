@@ -82,3 +82,19 @@ def feature_drift(decoded: DataFrame, history: DataFrame, features: list[str] =
         "history_mean",
         F.when(F.col("history_std") > 0, (F.col("mean") - F.col("history_mean")) / F.col("history_std")).alias("shift"),
     )
+
+
+def score_by_hour(scored: DataFrame, high_risk: float = 0.8) -> DataFrame:
+    """Per hour of the capture window: scored records, mean probability, predicted, high-risk and labelled fraud."""
+    p = F.col("fraud_probability")
+    return (
+        scored.where(F.col("Time").isNotNull())
+        .groupBy(F.floor(F.col("Time") / 3600).cast("long").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.avg(p).alias("avg_probability"),
+            F.count_if(F.col("prediction") == 1.0).alias("predicted_fraud"),
+            F.count_if(p > F.lit(high_risk)).alias("high_risk"),
+            F.count_if(F.col("Class") == 1.0).alias("labelled_fraud"),
+        )
+    )

@@ -80,3 +80,18 @@ def feature_drift_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and feature, the topic's mean against the training history, in history standard deviations."""
     decoded = decoded_records(read_table(spark, data_dir, "txn_messages"))
     return Mon.feature_drift(decoded, read_table(spark, data_dir, "txn_history"))
+
+
+def model_score_by_hour(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The saved model on the topic, per hour: volume, mean probability, predicted, high-risk and labelled fraud.
+
+    A falling share of predicted among labelled fraud, or a shifting mean
+    probability, flags a model that no longer fits the stream.
+    """
+    from cardwatch.functions.features import usable_features
+    from cardwatch.operators import model as Mo
+    from cardwatch.plans.model_jobs import saved_model
+
+    model = saved_model(spark, data_dir, model_path)
+    decoded = decoded_records(read_table(spark, data_dir, "txn_messages")).where(usable_features())
+    return Mon.score_by_hour(Mo.score(model, decoded, keep=["Time", "Class"]))

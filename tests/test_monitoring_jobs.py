@@ -28,3 +28,31 @@ def test_feature_drift(spark, root, sf):
 def test_late_writes(spark, root, sf):
     data = os.path.join(root, sf)
     assert_same(J.late_alert_writes(spark, data), duck(data), J.LATE_ALERT_WRITES_SQL, rel=1e-6)
+
+
+def test_model_score_by_hour(spark, root, scratch):
+    from pyspark.sql import functions as F
+
+    from cardwatch.functions.features import usable_features
+    from cardwatch.operators import model as Mo
+    from cardwatch.operators.messages import decoded_records
+    from cardwatch.plans.model_jobs import train_fraud_model
+    from cardwatch.sources.tables import read_table
+
+    data = os.path.join(root, "sf0.01")
+    path = os.path.join(scratch, "m")
+    train_fraud_model(spark, data, path)
+    got = {r.hour: r for r in J.model_score_by_hour(spark, data, path).collect()}
+    # Brute force: score every usable record once and bucket the rows in Python.
+    rows = Mo.score(Mo.load_model(path), decoded_records(read_table(spark, data, "txn_messages")).where(usable_features()), keep=["Time", "Class"]).where(F.col("Time").isNotNull()).collect()
+    hours = {}
+    for r in rows:
+        hours.setdefault(int(r.Time // 3600), []).append(r)
+    assert set(hours) == set(got)
+    for h, rs in hours.items():
+        g = got[h]
+        assert g.records == len(rs)
+        assert g.predicted_fraud == sum(r.prediction == 1.0 for r in rs)
+        assert g.high_risk == sum(r.fraud_probability > 0.8 for r in rs)
+        assert g.labelled_fraud == sum(r.Class == 1.0 for r in rs)
+        assert abs(g.avg_probability - sum(r.fraud_probability for r in rs) / len(rs)) < 1e-12
