@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.functions.features import usable_features
-from cardwatch.schema import FEATURES, MESSAGE_SCHEMA, TRANSACTION_FIELDS
+from cardwatch.schema import FEATURES, TRANSACTION_FIELDS
 
 _BAD = "_unparsed"
-_PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_BAD, T.StringType())])
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false"}
 
 
@@ -30,7 +29,12 @@ def _quoted_value(name: str) -> str:
     return '"' + name + r'"\s*:\s*"'
 
 
-def decode_transactions(records: DataFrame, keep: list[str] | tuple = ("partition", "offset"), value_col: str = "value") -> DataFrame:
+def decode_transactions(
+    records: DataFrame,
+    keep: list[str] | tuple = ("partition", "offset"),
+    value_col: str = "value",
+    fields: list[str] | tuple = tuple(TRANSACTION_FIELDS),
+) -> DataFrame:
     """Parse each record's value into the 31 transaction fields.
 
     Adds ``is_object`` (the value is one JSON object) and ``value_is_null``.
@@ -43,10 +47,13 @@ def decode_transactions(records: DataFrame, keep: list[str] | tuple = ("partitio
     NaN or infinity token (checked only when such a word occurs); fields of
     anything else are nulled.  An infinite field that came from a quoted
     string is nulled too: only JSON numbers (too large: infinity) and the
-    text "NaN" give numbers.
+    text "NaN" give numbers.  ``fields`` limits the parse to the fields a
+    job needs (the object test does not depend on them).
     """
+    fields = list(fields)
+    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in fields] + [T.StructField(_BAD, T.StringType())])
     text = F.col(value_col).cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    parsed = F.from_json(text, schema, _PARSE_OPTIONS)
     trimmed = F.rtrim(text, F.lit(" \t\r\n"))
     maybe_bare = text.contains("NaN") | text.contains("Inf") | text.contains("INF")
     looks_like_object = (
@@ -75,7 +82,7 @@ def decode_transactions(records: DataFrame, keep: list[str] | tuple = ("partitio
         from_string = (F.abs(v) == inf) & F.col("_text").rlike(_quoted_value(c))
         return F.when(F.col("is_object") & ~from_string, v).alias(c)
 
-    return flat.select(*keep, "value_is_null", "is_object", *[field(c) for c in TRANSACTION_FIELDS])
+    return flat.select(*keep, "value_is_null", "is_object", *[field(c) for c in fields])
 
 
 def record_outcome() -> Column:

@@ -93,7 +93,7 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.007) -> DataFrame:
     A repeated record carries the same key, so no de-duplication pass is
     needed before the sketch.
     """
-    decoded = decode_transactions(spread_small_input(records.select("value")), keep=[])
+    decoded = decode_transactions(spread_small_input(records.select("value")), keep=[], fields=["Time", "Amount"])
     keyed = decoded.where(F.col("Time").isNotNull() & F.col("Amount").isNotNull())
     return keyed.agg(F.approx_count_distinct(F.struct("Time", "Amount"), rsd).cast("long").alias("distinct_keys"))
 
