@@ -30,6 +30,17 @@ TOPIC_FILE = "txn_messages.parquet"
 WRITES_FILE = "alert_writes.parquet"
 
 
+def _log_or_empty(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
+    """The record table at ``path`` projected to ``columns``; empty with ``schema`` before any batch."""
+    rows = RecordLog(spark, path).read()
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select(*columns)
+
+
+_FIELDS_SCHEMA = ", ".join(f"{c} double" for c in TRANSACTION_FIELDS)
+
+
 def _topic_stream(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
     return stream_topic(spark, path=data_dir, file_glob=TOPIC_FILE, **limits)
 
@@ -73,7 +84,7 @@ def stream_decode_to_table(spark: SparkSession, data_dir: str, out: str | None =
     base = out or run_dir(spark, "stream_decode_to_table")
     q = Q.start_decode_to_table(_topic_stream(spark, data_dir), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
     q.awaitTermination()
-    return RecordLog(spark, f"{base}/table").read().select("partition", "offset", *TRANSACTION_FIELDS)
+    return _log_or_empty(spark, f"{base}/table", ["partition", "offset", *TRANSACTION_FIELDS], f"partition int, offset bigint, {_FIELDS_SCHEMA}")
 
 
 def stream_message_quality_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -90,8 +101,11 @@ def stream_score_messages(spark: SparkSession, data_dir: str, model_path: str |
     base = out or run_dir(spark, "stream_score_messages")
     q = Q.start_record_scoring(_topic_stream(spark, data_dir), model, f"{base}/scored", f"{base}/checkpoint")
     q.awaitTermination()
-    return RecordLog(spark, f"{base}/scored").read().select(
-        "partition", "offset", "Time", "Amount", "Class", "fraud_probability", "prediction"
+    return _log_or_empty(
+        spark,
+        f"{base}/scored",
+        ["partition", "offset", "Time", "Amount", "Class", "fraud_probability", "prediction"],
+        "partition int, offset bigint, Time double, Amount double, Class double, fraud_probability double, prediction double",
     )
 
 
@@ -101,7 +115,12 @@ def stream_alert_candidates(spark: SparkSession, data_dir: str, model_path: str
     base = out or run_dir(spark, "stream_alert_candidates")
     q = Q.start_record_scoring(_topic_stream(spark, data_dir), model, f"{base}/alerts", f"{base}/checkpoint", alerts_only=True)
     q.awaitTermination()
-    return RecordLog(spark, f"{base}/alerts").read().select("partition", "offset", *ALERT_FIELDS)
+    return _log_or_empty(
+        spark,
+        f"{base}/alerts",
+        ["partition", "offset", *ALERT_FIELDS],
+        "partition int, offset bigint, " + ", ".join(f"{c} double" for c in ALERT_FIELDS),
+    )
 
 
 def replay_history_to_topic(spark: SparkSession, data_dir: str, out: str | None = None, topic: str = "transactions") -> DataFrame:

@@ -159,8 +159,12 @@ def start_dashboard_refresh(
 
 
 def latest_figures(spark: SparkSession, figures_path: str) -> DataFrame:
-    """The figures of the latest refresh."""
-    figs = spark.read.parquet(figures_path)
+    """The figures of the latest refresh; the empty-feed figures if no write has arrived yet."""
+    try:
+        figs = spark.read.parquet(figures_path)
+    except AnalysisException:
+        empty = spark.createDataFrame([], ", ".join(f"{c} double" for c in ALERT_FIELDS))
+        return dashboard_summary(empty).withColumn("refreshed_at", F.current_timestamp())
     return figs.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")
 
 

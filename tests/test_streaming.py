@@ -200,3 +200,20 @@ def test_scoring_stream_restart_equals_batch(spark, root, scratch):
     batch = latest_per_key(alerts, ["time", "amount"], Q.RECORD_ORDER, ["fraud_probability", "prediction", "clazz"])
     diff = streamed.exceptAll(batch.select(*ALERT_FIELDS)).count() + batch.select(*ALERT_FIELDS).exceptAll(streamed).count()
     assert diff == 0 and streamed.count() > 0
+
+
+def test_empty_input_gives_empty_results(spark, root, scratch):
+    from cardwatch.plans import stream_jobs as S
+
+    empty = os.path.join(scratch, "data")
+    for t in ("txn_messages", "alert_writes"):
+        spark.read.parquet(os.path.join(root, "sf0.001", f"{t}.parquet")).limit(0).write.parquet(os.path.join(scratch, "tmp", t))
+        os.makedirs(empty, exist_ok=True)
+        src = glob.glob(os.path.join(scratch, "tmp", t, "*.parquet"))[0]
+        os.rename(src, os.path.join(empty, f"{t}.parquet"))
+    assert S.stream_decode_to_table(spark, empty).count() == 0
+    assert S.stream_upsert_alert_store(spark, empty).count() == 0
+    figures = S.refresh_dashboard_stream(spark, empty, every="1 second").collect()[0]
+    assert (figures.total, figures.max_amount, figures.last_time) == (0, 0.0, 0.0)
+    counts = {r.outcome: r.records for r in S.stream_message_quality_counts(spark, empty).collect()}
+    assert set(counts.values()) == {0} and len(counts) == 5
