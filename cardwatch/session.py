@@ -56,7 +56,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the fraud model trained from ``data_dir`` is kept."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    """Where the fraud model trained from ``data_dir`` is kept.
+
+    The folder is keyed by the data folder and the library version, so a
+    model saved by an older version is never picked up by a newer one.
+    """
+    from cardwatch import __version__
+
+    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/cardwatch/models/{tag}/fraud_model"
 
