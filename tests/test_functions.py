@@ -114,3 +114,14 @@ def test_positions_follow_order(spark):
     got = with_position(df, [F.col("time").desc(), F.col("amount").desc()]).collect()
     expect = sorted(rows, reverse=True)
     assert sorted((r.pos, r.time, r.amount) for r in got) == [(i + 1, t, a) for i, (t, a) in enumerate(expect)]
+
+
+def test_feature_validity_rules(spark):
+    from cardwatch.functions.features import drop_invalid_feature_rows, finite_features
+
+    base = [0.5] * 27
+    rows = [(i, v, *base) for i, v in enumerate([1.0, None, float("nan"), float("inf")])]
+    cols = "id int, " + ", ".join(f"V{i} double" for i in range(1, 29))
+    df = spark.createDataFrame(rows, cols)
+    assert sorted(r.id for r in drop_invalid_feature_rows(df).collect()) == [0, 3]
+    assert sorted(r.id for r in df.where(finite_features()).collect()) == [0]
