@@ -39,5 +39,5 @@ def display_probability(col: Column | str, digits: int = 3) -> Column:
     decimal of scale ``digits`` written as text, so 0.8 gives "0.800".
     """
     c = F.col(col) if isinstance(col, str) else col
-    rounded = F.round(c.cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})")
+    rounded = F.round(c.try_cast("decimal(38,18)"), digits).cast(f"decimal(38,{digits})")
     return rounded.cast("string")

@@ -63,7 +63,7 @@ def feature_drift(decoded: DataFrame, history: DataFrame, features: list[str] =
         .groupBy("name")
         .agg(F.avg("value").alias("history_mean"), F.stddev_samp("value").alias("history_std"))
     )
-    topic = decoded.where(usable_features(features) & F.col("Time").isNotNull()).withColumn(
+    topic = decoded.where(usable_features(features) & (F.abs(F.col("Time")) < inf)).withColumn(
         "hour", F.floor(F.col("Time") / 3600).cast("long")
     )
     v = F.col("value")
@@ -85,10 +85,13 @@ def feature_drift(decoded: DataFrame, history: DataFrame, features: list[str] =
 
 
 def score_by_hour(scored: DataFrame, high_risk: float = 0.8) -> DataFrame:
-    """Per hour of the capture window: scored records, mean probability, predicted, high-risk and labelled fraud."""
+    """Per hour of the capture window: scored records, mean probability, predicted, high-risk and labelled fraud.
+
+    Records without a finite ``Time`` have no hour and are left out.
+    """
     p = F.col("fraud_probability")
     return (
-        scored.where(F.col("Time").isNotNull())
+        scored.where(F.abs(F.col("Time")) < F.lit(float("inf")))
         .groupBy(F.floor(F.col("Time") / 3600).cast("long").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("records"),

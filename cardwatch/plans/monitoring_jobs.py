@@ -67,7 +67,7 @@ FEATURE_DRIFT_BY_HOUR_SQL = (
     + "ref AS (SELECT name, avg(value) AS history_mean, stddev_samp(value) AS history_std FROM hist_long GROUP BY name),\n"
     + "topic AS (SELECT floor(\"Time\" / 3600)::BIGINT AS hour, "
     + _FEATURE_LIST
-    + " FROM out WHERE outcome IN ('scorable', 'null_key') AND \"Time\" IS NOT NULL),\n"
+    + " FROM out WHERE outcome IN ('scorable', 'null_key') AND isfinite(\"Time\")),\n"
     + "topic_long AS (UNPIVOT topic ON "
     + _FEATURE_LIST
     + " INTO NAME name VALUE value),\n"

@@ -44,7 +44,7 @@ def test_model_score_by_hour(spark, root, scratch):
     train_fraud_model(spark, data, path)
     got = {r.hour: r for r in J.model_score_by_hour(spark, data, path).collect()}
     # Brute force: score every usable record once and bucket the rows in Python.
-    rows = Mo.score(Mo.load_model(path), decoded_records(read_table(spark, data, "txn_messages")).where(usable_features()), keep=["Time", "Class"]).where(F.col("Time").isNotNull()).collect()
+    rows = Mo.score(Mo.load_model(path), decoded_records(read_table(spark, data, "txn_messages")).where(usable_features()), keep=["Time", "Class"]).where(F.abs(F.col("Time")) < float("inf")).collect()
     hours = {}
     for r in rows:
         hours.setdefault(int(r.Time // 3600), []).append(r)
