@@ -131,12 +131,13 @@ def inferred_types(classified: DataFrame) -> DataFrame:
 def typed_rows(classified: DataFrame, names: list[str], types: dict[int, str]) -> DataFrame:
     """Data lines as typed rows: ``file``, ``line_no`` and one column per header name.
 
-    ``try_cast`` gives the same values on data lines (already checked to be
-    numbers) and cannot fail when the optimizer evaluates a later filter on
-    these columns before the data-line filter.
+    ``try_element_at`` and ``try_cast`` give the same values on data lines
+    (already checked for width and numbers) and cannot fail when the
+    optimizer evaluates a later filter on these columns before the
+    data-line filter.
     """
     data = classified.where(F.col("kind") == "data")
     cols = [
-        F.element_at("values", i + 1).try_cast(types.get(i + 1, "string")).alias(n) for i, n in enumerate(names)
+        F.try_element_at("values", F.lit(i + 1)).try_cast(types.get(i + 1, "string")).alias(n) for i, n in enumerate(names)
     ]
     return data.select("file", "line_no", *cols)
