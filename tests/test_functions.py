@@ -125,3 +125,9 @@ def test_feature_validity_rules(spark):
     df = spark.createDataFrame(rows, cols)
     assert sorted(r.id for r in drop_invalid_feature_rows(df).collect()) == [0, 3]
     assert sorted(r.id for r in df.where(finite_features()).collect()) == [0]
+
+
+def test_positions_on_empty_input(spark):
+    df = spark.createDataFrame([], "time double, amount double")
+    out = with_position(df, [F.col("time"), F.col("amount")])
+    assert out.count() == 0 and "pos" in out.columns
