@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from cardwatch.llm.tables import written
 from cardwatch.session import run_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition's store reserves some MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -53,8 +56,9 @@ def distinct_texts(spark: SparkSession, path: str, state_dir: str, digest=sha256
     schema = spark.read.parquet(path).schema
     source = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{path}*")
     counts = _rows(source, digest).groupBy("digest").agg(F.max(_preference()).alias("best"), F.count("*").alias("copies"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (
             counts.writeStream.format("noop")
@@ -65,7 +69,8 @@ def distinct_texts(spark: SparkSession, path: str, state_dir: str, digest=sha256
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     if query.lastProgress is None:  # no file, so no state either
         return spark.createDataFrame([], counts.schema)
     state = spark.read.format("statestore").load(state_dir)
