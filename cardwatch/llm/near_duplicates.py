@@ -216,9 +216,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, width: int = 5) ->
         ),
         "near_duplicates",
     )
+    # The families grow with the input, so they are joined by shuffle at every size.
     links = (
         docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
-        .join(member, "rep")
+        .join(member.hint("shuffle_merge"), "rep")
         .groupBy("family", "low", "high")
         .applyInArrow(_links(width, percent), "a long, b long")
     )
