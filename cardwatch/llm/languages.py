@@ -118,7 +118,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 500, clusters: int =
     The model holds ``clusters`` centroids per language, whatever the input size.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    # One row per language, written so that the join below knows how small it is.
+    share = written(rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")), "languages")
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     sample = written(rows.join(share, "lang").where(draw < F.col("share")).select("lang", "text"), "languages")
 
