@@ -23,22 +23,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.packing import pack_wide, unpack_wide
 from cardwatch.llm.tables import written
 from cardwatch.llm.words import mix, word_hashes
 
 PRIOR = 1000.0
-CHUNK_TOKENS = 1_500_000
+CHUNK_TOKENS = 1_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
-_WORD = np.uint64(1)  # set in the hash of a word, clear in that of a pair
+_PAIR_BITS = 48
+"""Width of a pair's hash.  Words have 64 bits; a rare clash of two pairs only smooths their counts together."""
 
 CHUNK = "chunk long, doc_ids array<long>, learn array<boolean>, sizes array<int>, vocabulary binary, tokens binary"
 
 
 class Counts(NamedTuple):
-    """Distinct words and pairs of a chunk by rising hash, and for each token the places of its word and pair."""
+    """Distinct words and pairs of a chunk by rising hash, and for each token the places of its word and pair.
 
-    hashes: np.ndarray
+    The first token of a text has no pair: its place is -1.
+    """
+
+    words: np.ndarray
     word: np.ndarray
+    pairs: np.ndarray
     pair: np.ndarray
 
 
@@ -47,10 +53,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     doc_ids, learn, sizes, tokens = [], [], [], []
 
     def chunk() -> pa.RecordBatch:
-        vocabulary, place = np.unique(np.concatenate(tokens), return_inverse=True)
+        vocabulary, place, count = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+        order = np.argsort(-count, kind="stable")  # frequent words get small numbers
+        rank = np.empty(len(order), np.uint32)
+        rank[order] = np.arange(len(order))
         row = {
             "chunk": (part << 32) + number, "doc_ids": sum(doc_ids, []), "learn": sum(learn, []),
-            "sizes": np.concatenate(sizes).tolist(), "vocabulary": vocabulary.tobytes(), "tokens": place.astype(np.uint32).tobytes(),
+            "sizes": np.concatenate(sizes).tolist(), "vocabulary": vocabulary[order].tobytes(), "tokens": pack_wide(rank[place]),
         }
         kinds = pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary()
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
@@ -72,59 +81,72 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count(chunk: dict) -> Counts:
     sizes = np.array(chunk["sizes"])
-    hashes = np.frombuffer(chunk["vocabulary"], np.uint64)[np.frombuffer(chunk["tokens"], np.uint32)]
-    pairs = np.empty_like(hashes)
-    pairs[1:] = mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) & ~_WORD
-    starts = np.cumsum(sizes) - sizes
-    pairs[starts] = hashes[starts] | _WORD  # a text starts at the root, where only words are read
-    found, place = np.unique(np.concatenate([hashes | _WORD, pairs]), return_inverse=True)
-    return Counts(found, place[: len(hashes)], place[len(hashes) :])
+    hashes = np.frombuffer(chunk["vocabulary"], np.uint64)
+    order = np.argsort(hashes)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    tokens = unpack_wide(chunk["tokens"]).astype(np.int64)
+    inner = np.ones(len(tokens), bool)
+    inner[np.cumsum(sizes) - sizes] = False  # a text starts at the root, where only words are read
+    at = np.flatnonzero(inner)
+    both = mix(hashes[tokens[at - 1]] * np.uint64(0x9E3779B97F4A7C15) + hashes[tokens[at]]) >> np.uint64(64 - _PAIR_BITS)
+    pairs, which = np.unique(both, return_inverse=True)
+    pair = np.full(len(tokens), -1)
+    pair[at] = which
+    return Counts(hashes[order], place[tokens], pairs, pair)
 
 
 def _requests(parts: int):
+    """For each part of the hashes, a chunk's words and pairs in it, as gaps, and how often it would teach them."""
+
+    def edges(hashes: np.ndarray, bits: int) -> np.ndarray:
+        return np.append(np.searchsorted(hashes, np.array([(i << bits) // parts for i in range(parts)], np.uint64)), len(hashes))
+
+    def cut(hashes: np.ndarray, times: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        spans = [slice(a, b) for a, b in zip(begin, end)]
+        return [pack_wide(np.diff(hashes[s], prepend=np.uint64(0))) for s in spans], [pack_wide(times[s]) for s in spans]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
         for batch in batches:
             for at in range(len(batch)):
                 chunk = batch.slice(at, 1).to_pylist()[0]
                 counts = _count(chunk)
                 learn = np.repeat(chunk["learn"], chunk["sizes"])
-                first = np.zeros(len(learn), bool)
-                first[np.cumsum(chunk["sizes"]) - chunk["sizes"]] = True
-                times = np.bincount(counts.word[learn], minlength=len(counts.hashes))
-                times += np.bincount(counts.pair[learn & ~first], minlength=len(counts.hashes))
-                cut = np.append(np.searchsorted(counts.hashes, edges), len(counts.hashes))
-                some = np.flatnonzero(np.diff(cut))
-                pieces = [(counts.hashes[cut[i] : cut[i + 1]].tobytes(), times[cut[i] : cut[i + 1]].astype(np.uint32).tobytes()) for i in some]
+                word_times = np.bincount(counts.word[learn], minlength=len(counts.words))
+                pair = counts.pair[learn & (counts.pair >= 0)]
+                pair_times = np.bincount(pair, minlength=len(counts.pairs))
+                of_words, of_pairs = edges(counts.words, 64), edges(counts.pairs, _PAIR_BITS)
+                some = np.flatnonzero(np.diff(of_words) + np.diff(of_pairs))  # parts that hold any of the chunk's
+                columns = [
+                    *cut(counts.words, word_times, of_words[some], of_words[some + 1]),
+                    *cut(counts.pairs, pair_times, of_pairs[some], of_pairs[some + 1]),
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(some, pa.int32()), pa.array([chunk["chunk"]] * len(some), pa.int64()),
-                        pa.array([p[0] for p in pieces], pa.binary()), pa.array([p[1] for p in pieces], pa.binary()),
-                    ],
-                    ["part", "chunk", "hashes", "times"],
+                    [pa.array(some, pa.int32()), pa.array([chunk["chunk"]] * len(some)), *(pa.array(c, pa.binary()) for c in columns)],
+                    ["part", "chunk", "words", "word_times", "pairs", "pair_times"],
                 )
 
     return run
 
 
+def _totals(hashes: pa.ChunkedArray, times: pa.ChunkedArray) -> tuple[list[bytes], np.ndarray]:
+    asked = [np.cumsum(unpack_wide(x.as_py()), dtype=np.uint64) for x in hashes]
+    found, place = np.unique(np.concatenate(asked), return_inverse=True)
+    taught = np.concatenate([unpack_wide(x.as_py()) for x in times])
+    total = np.bincount(place, weights=taught, minlength=len(found)).astype(np.uint64)
+    ends = np.cumsum([len(x) for x in asked])
+    return [pack_wide(total[place[end - len(x) : end]]) for x, end in zip(asked, ends)], total
+
+
 def _add_up(group: pa.Table) -> pa.Table:
     """Corpus counts of one part's words and pairs, for each chunk in the order in which it asked."""
-    hashes = [np.frombuffer(x.as_py(), np.uint64) for x in group["hashes"]]
-    found, place = np.unique(np.concatenate(hashes), return_inverse=True)
-    times = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in group["times"]])
-    total = np.bincount(place, weights=times, minlength=len(found)).astype(np.uint64)
-    words = total[(found & _WORD) > 0]
-    cut = np.cumsum([0, *map(len, hashes)])
-    # Most counts are small: four bytes unless one needs eight.
-    width = np.uint32 if total.max(initial=0) < 1 << 32 else np.uint64
-    n = len(hashes)
+    words, total = _totals(group["words"], group["word_times"])
+    pairs, _ = _totals(group["pairs"], group["pair_times"])
+    rest = [0] * (len(words) - 1)
     return pa.table(
         {
-            "part": group["part"], "chunk": group["chunk"],
-            "totals": pa.array([total[place[cut[i] : cut[i + 1]]].astype(width).tobytes() for i in range(n)], pa.binary()),
-            "wide": [width is np.uint64] * n,
-            "tokens": pa.array([int(words.sum())] + [0] * (n - 1), pa.int64()),
-            "types": pa.array([int((words > 0).sum())] + [0] * (n - 1), pa.int64()),
+            "part": group["part"], "chunk": group["chunk"], "words": pa.array(words, pa.binary()), "pairs": pa.array(pairs, pa.binary()),
+            "tokens": pa.array([int(total.sum()), *rest], pa.int64()), "types": pa.array([int((total > 0).sum()), *rest], pa.int64()),
         }
     )
 
@@ -154,18 +176,18 @@ def _score(n_tokens: int, n_types: int, prior: float):
         out = {"doc_id": [], "learn": [], "n_tokens": [], "n_known": [], "base_score": [], "score": []}
         for chunk in chunks.to_pylist():
             counts, sizes = _count(chunk), np.array(chunk["sizes"])
-            rows = sorted(totals.select(["part", "wide", "totals"]).to_pylist(), key=lambda r: r["part"])
-            times = np.concatenate([np.frombuffer(r["totals"], np.uint64 if r["wide"] else np.uint32) for r in rows]).astype(float)
+            order = np.argsort(totals["part"].to_numpy())
+            times, pair_times = (
+                np.concatenate([unpack_wide(totals[name][int(i)].as_py()) for i in order]).astype(float) for name in ("words", "pairs")
+            )
             prob = (times + 0.5) / norm
             root = np.log10(prob)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                fail = np.where(times > 0, np.log10(prior / (times + prior)), 1)
-                # The words that a pair is made of are those of its token and of the one before.
-                arcs = np.ones(len(times))
-                before = np.concatenate([[0], counts.word[:-1]])
-                seen = np.flatnonzero((times[counts.pair] > 0) & ((counts.hashes[counts.pair] & _WORD) == 0))
-                pair, word, state = counts.pair[seen], counts.word[seen], before[seen]
-                arcs[pair] = np.minimum(np.log10((times[pair] + prior * prob[word]) / (times[state] + prior)), 0)
+            fail = np.where(times > 0, np.log10(prior / (times + prior)), 1)
+            arcs = np.ones(len(pair_times))
+            at = np.flatnonzero(counts.pair >= 0)
+            at = at[pair_times[counts.pair[at]] > 0]
+            pair, word, state = counts.pair[at], counts.word[at], counts.word[at - 1]
+            arcs[pair] = np.minimum(np.log10((pair_times[pair] + prior * prob[word]) / (times[state] + prior)), 0)
             ends = np.cumsum(sizes)
             tables = root.tolist(), arcs.tolist(), fail.tolist()
             out["doc_id"] += chunk["doc_ids"]
@@ -193,9 +215,9 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     chunks = written(rows.mapInArrow(_chunks, CHUNK), "language_model")
     parts = max(chunks.count(), 1)
-    asked = chunks.mapInArrow(_requests(parts), "part int, chunk long, hashes binary, times binary")
+    asked = chunks.mapInArrow(_requests(parts), "part int, chunk long, words binary, word_times binary, pairs binary, pair_times binary")
     totals = written(
-        asked.groupBy("part").applyInArrow(_add_up, "part int, chunk long, totals binary, wide boolean, tokens long, types long"),
+        asked.groupBy("part").applyInArrow(_add_up, "part int, chunk long, words binary, pairs binary, tokens long, types long"),
         "language_model",
     )
     n_tokens, n_types = (x or 0 for x in totals.agg(F.sum("tokens"), F.sum("types")).first())

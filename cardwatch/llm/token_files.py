@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardwatch.llm.packing import pack, unpack
 from cardwatch.llm.tables import running_total
 
 BLOCK_IDS = 1 << 20
@@ -27,32 +28,6 @@ REMEMBERED = 500_000
 
 SCHEMA = "part int, block int, doc_ids array<long>, sizes array<int>, ranked binary, control binary, data binary"
 
-_SIZES = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in range(256)], np.uint8)
-
-
-def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit numbers."""
-    numbers = numbers.astype("<u4")
-    size = 1 + (numbers > 0xFF).astype(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
-    used = np.arange(4, dtype=np.uint8) < size[:, None]
-    codes = np.zeros(-len(numbers) % 4 + len(numbers), np.uint8)
-    codes[: len(numbers)] = size - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return control.tobytes(), numbers.view(np.uint8).reshape(-1, 4)[used].tobytes()
-
-
-def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` numbers that ``pack`` wrote."""
-    size = _SIZES[np.frombuffer(control, np.uint8)].ravel()[:count]
-    start = np.cumsum(size, dtype=np.int64) - size
-    raw = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(3, np.uint8)])
-    out = raw[start].astype(np.uint32)
-    for k in range(1, 4):
-        more = np.flatnonzero(size > k)
-        out[more] |= raw[start[more] + k].astype(np.uint32) << np.uint32(8 * k)
-    return out
-
-
 def _block(part: int, number: int, doc_ids: list, ids: list[np.ndarray]) -> pa.RecordBatch:
     every = np.concatenate(ids)
     values, place, count = np.unique(every, return_inverse=True, return_counts=True)
