@@ -10,6 +10,7 @@ position, as Viterbi does, and needs those of the last few positions only.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from math import inf
 from typing import NamedTuple
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 GAP = "▁"
 """Stands for a space inside pieces."""
 SHORT = (2, 1)
-REMEMBERED = 600_000
-"""Words, and pairs of pieces, whose answers a worker keeps before it starts over."""
+"""Sizes to try where no longer piece ends."""
+REMEMBERED = 800_000
+"""Words whose ids a worker keeps before it starts over."""
+TEXTS_AT_ONCE = 2000
 
 
 class Vocabulary(NamedTuple):
@@ -67,7 +70,9 @@ class Encoder:
         for piece in sorted(vocabulary.ids, key=len):
             if len(piece) > 2 and self.sizes.get(piece[-3:], SHORT)[0] < len(piece):
                 self.sizes[piece[-3:]] = len(piece), *self.sizes.get(piece[-3:], SHORT)
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # For each piece, whether it may follow another one.
+        self.known: dict[str, dict[str, bool]] = {piece: {} for piece in vocabulary.ids}
+        self.last: list[str] = []
         self.grown: dict[str, tuple[list, list] | None] = {}
         self.words: dict[str, bytes] = {}
         # No piece goes on into the next word, unless the vocabulary says otherwise.
@@ -116,28 +121,35 @@ class Encoder:
                 j += 1
         return True
 
-    def search(self, text: str) -> Iterator[str]:
-        """Yield the pieces of ``text``, each as soon as no later character can change it."""
-        ids, sizes, pairs, longest = self.v.ids, self.sizes, self.pairs, self.longest
+    def search(self, text: str, same: int = 0) -> Iterator[str]:
+        """Yield the pieces of ``text``, each as soon as no later character can change it.
+
+        The first ``same`` characters must be those of the text before: their
+        backpointers are kept, as they don't depend on what follows.
+        """
+        known, sizes, longest = self.known, self.sizes, self.longest
         before = ""  # the last piece that was given out
         done = 0  # where it ends
-        last: list[str] = []  # last[i]: the piece that ends the prefix up to done + i + 1
-        for end in range(1, len(text) + 1):
+        last = self.last  # last[i]: the piece that ends the prefix up to done + i + 1
+        del last[same:]
+        for end in range(same + 1, len(text) + 1):
             for size in sizes.get(text[end - 3 : end] if end > 2 else "", SHORT):
                 start = end - size
                 if start < done:
                     continue
                 piece = text[start:end]
-                if size == 1 or piece in ids:
-                    pair = last[start - done - 1] if start > done else before, piece
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        if len(pairs) >= REMEMBERED:
-                            pairs.clear()
-                        fits = pairs[pair] = self.follows(*pair)
-                    if fits:
-                        last.append(piece)
-                        break
+                fits = known.get(piece)
+                if fits is None:
+                    if size > 1:
+                        continue
+                    fits = known[piece] = {}
+                left = last[start - done - 1] if start > done else before
+                fit = fits.get(left)
+                if fit is None:
+                    fit = fits[left] = self.follows(left, piece)
+                if fit:
+                    last.append(piece)
+                    break
             if len(last) >= 4 * longest:
                 # Later pieces start within the window, so what all its paths share is settled.
                 paths = {end - i for i in range(longest)}
@@ -149,8 +161,11 @@ class Encoder:
                 if settled > done:
                     out = self.trace(last, settled - done)
                     yield from out
-                    before, last, done = out[-1], last[settled - done :], settled
+                    before, done = out[-1], settled
+                    del last[: len(last) - (end - done)]
         yield from self.trace(last, len(last))
+        if done:
+            last.clear()
 
     @staticmethod
     def trace(last: list[str], end: int) -> list[str]:
@@ -160,23 +175,28 @@ class Encoder:
             end -= len(out[-1])
         return out[::-1]
 
-    def word(self, text: str) -> bytes:
-        found = self.words.get(text)
-        if found is None:
+    def learn(self, words: set[str]) -> None:
+        """Find the ids of some words.  In sorted order, each takes over what it shares with the one before."""
+        ids_of, before = self.v.ids, ""
+        for word in sorted(words):
+            same, most = 0, min(len(word), len(self.last))
+            while same < most and word[same] == before[same]:
+                same += 1
             ids: list[int] = []
-            for piece in self.search(text):
-                known = self.v.ids.get(piece)
+            for piece in self.search(word, same):
+                known = ids_of.get(piece)
                 ids += [known] if known is not None else [self.v.byte_ids[b] for b in piece.encode()]
-            found = np.array(ids, np.int32).tobytes()
-            if len(text) <= 64:
-                if len(self.words) >= REMEMBERED:
-                    self.words.clear()
-                self.words[text] = found
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as 32-bit integers; none for null and for an empty text."""
-        return b"".join(map(self.word, self.unit.findall(GAP + text.replace(" ", GAP)))) if text else b""
+            self.words[word] = array("i", ids).tobytes()
+            before = word
+        self.last.clear()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as 32-bit integers; none for null and for an empty text."""
+        split = [self.unit.findall(GAP + t.replace(" ", GAP)) if t else [] for t in texts]
+        if len(self.words) >= REMEMBERED:
+            self.words.clear()
+        self.learn(set().union(*split).difference(self.words))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.v.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -199,7 +219,7 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         encoder = _encoder(key, vocabulary)
-        found = [encoder.encode(t.as_py()) for t in texts]
+        found = [ids for at in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
