@@ -8,6 +8,7 @@ byte.  A reader finds all sizes by one table lookup and never has to branch.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -24,18 +25,19 @@ from cardwatch.llm.tables import running_total
 BLOCK_IDS = 1 << 20
 """A block closes once it has this many ids; a document is never split."""
 REMEMBERED = 500_000
-"""Words whose ids a task keeps before it starts over."""
+"""Words whose ids a worker keeps before it starts over."""
+WORDS_AT_ONCE = 5000
 
 SCHEMA = "part int, block int, doc_ids array<long>, sizes array<int>, ranked binary, control binary, data binary"
 
 def _block(part: int, number: int, doc_ids: list, ids: list[np.ndarray]) -> pa.RecordBatch:
     every = np.concatenate(ids)
-    values, place, count = np.unique(every, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(order), np.uint32)
+    count = np.bincount(every)
+    order = np.argsort(-count, kind="stable")[: np.count_nonzero(count)]
+    rank = np.zeros(len(count), np.uint32)
     rank[order] = np.arange(len(order))
-    control, data = pack(rank[place])
-    columns = [part], [number], [doc_ids], [[len(x) for x in ids]], [values[order].astype("<u4").tobytes()], [control], [data]
+    control, data = pack(rank[every])
+    columns = [part], [number], [doc_ids], [[len(x) for x in ids]], [order.astype("<u4").tobytes()], [control], [data]
     kinds = pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary()
     names = ["part", "block", "doc_ids", "sizes", "ranked", "control", "data"]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -48,17 +50,47 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.end = np.array([end_id], np.uint32).tobytes()
         self.words: dict[str, bytes] = {"": b""}
+        # Ids that can only be the last of a word, if the tokenizer marks word ends.
+        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > REMEMBERED:
             self.words = {"": b""}
-        new = list({w for words in split for w in words if w not in self.words})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, np.uint32).tobytes()
+        new = list(set().union(*split).difference(self.words))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[at : at + WORDS_AT_ONCE])
         known = self.words.__getitem__
         return [np.frombuffer(b"".join(map(known, words)) + self.end, np.uint32) for words in split]
 
+    def learn(self, words: list[str]) -> None:
+        """Find the ids of some words.  Words of letters alone go in one text, which is cut at the word ends."""
+        plain = [w for w in words if w.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) == len(plain):
+            raw = ids.tobytes()
+            self.words.update(zip(plain, (raw[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            words = [w for w in words if not w.isalpha()]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, np.uint32).tobytes()
+
+
+_tokenizers: dict[tuple[str, int], WordTokenizer] = {}
+
+
+def _tokenizer(definition: str, end_id: int) -> WordTokenizer:
+    # One per worker process, so that the words it remembers serve all its tasks.
+    key = definition, end_id
+    if key not in _tokenizers:
+        _tokenizers.clear()
+        _tokenizers[key] = WordTokenizer(definition, end_id)
+    return _tokenizers[key]
+
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Write the ids of every whole text, each document closed by ``end_id``, in ascending doc_id order.
@@ -69,11 +101,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordTokenizer(tokenizer, end_id), TaskContext.get().partitionId()
+        encoder, part = _tokenizer(tokenizer, end_id), TaskContext.get().partitionId()
         number, total, doc_ids, ids = 0, 0, [], []
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, len(batch), 500):
+                some = batch.slice(at, 500)
                 for doc_id, found in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
                     doc_ids.append(doc_id)
                     ids.append(found)
