@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 
 GAP = "▁"
 """Stands for a space inside pieces."""
+_LETTER = r"[^\W\d_¹²³]"
+UNITS = [
+    (f"{GAP}*{_LETTER}+|{GAP}*(?:(?!{_LETTER})[^{GAP}\n])+|{GAP}+|\n", f"[^{GAP}]{GAP}|\n|{_LETTER}(?!{_LETTER}).|(?!{_LETTER})[^{GAP}]{_LETTER}"),
+    (f"{GAP}+[^{GAP}\n]*|[^{GAP}\n]+|\n", f"[^{GAP}]{GAP}|\n"),
+    ("(?s).+", "$^"),
+]
+"""Ways to cut a text into units, finest first, each with what a piece must not hold for the cuts to be safe.
+
+Pieces of spaces alone may hold several of them.
+"""
 SHORT = (2, 1)
 """Sizes to try where no longer piece ends."""
 REMEMBERED = 800_000
@@ -75,9 +85,7 @@ class Encoder:
         self.last: list[str] = []
         self.grown: dict[str, tuple[list, list] | None] = {}
         self.words: dict[str, bytes] = {}
-        # No piece goes on into the next word, unless the vocabulary says otherwise.
-        crosses = any(re.search(f"[^{GAP}]{GAP}", p) or "\n" in p for p in vocabulary.ids)
-        self.unit = re.compile(r"(?s).+" if crosses else f"{GAP}+[^{GAP}\n]*|[^{GAP}\n]+|\n")
+        self.unit = re.compile(next(pattern for pattern, joined in UNITS if not any(re.search(joined, p) for p in vocabulary.ids)))
 
     def growth(self, piece: str) -> tuple[list, list] | None:
         """How a piece grows out of its first and of its last character, as (rank, part) lists.
