@@ -49,9 +49,10 @@ def without_boilerplate(docs: DataFrame, host: str = "source", ratio: float = 0.
     Lines are compared without surrounding blanks; empty lines always stay.  A
     null host is a host of its own, and a null text stays null.
     """
-    lines = written(boilerplate_lines(docs, host, ratio, least_pages), "boilerplate").select(
-        F.col("host").alias("_host"), F.col("lines").alias("_lines")
-    )
-    kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains("_lines", _line_key(x)))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(lines, docs[host].eqNullSafe(lines["_host"]), "left").withColumn("text", text).select(*docs.columns)
+    lines = written(boilerplate_lines(docs, host, ratio, least_pages), "boilerplate")
+    # One struct holds the columns, so none of their names can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    kept = F.filter(_lines(F.col("doc.text")), lambda x: ~F.array_contains("lines", _line_key(x)))
+    text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    cleaned = rows.join(lines, F.col(f"doc.{host}").eqNullSafe(F.col("host")), "left").withColumn("doc", F.col("doc").withField("text", text))
+    return cleaned.select("doc.*")
