@@ -24,9 +24,10 @@ from cardwatch.llm.tables import running_total
 
 BLOCK_IDS = 1 << 20
 """A block closes once it has this many ids; a document is never split."""
-REMEMBERED = 500_000
+REMEMBERED = 2_000_000
 """Words whose ids a worker keeps before it starts over."""
 WORDS_AT_ONCE = 5000
+MARKS = ".,"
 
 SCHEMA = "part int, block int, doc_ids array<long>, sizes array<int>, ranked binary, control binary, data binary"
 
@@ -68,16 +69,25 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(known, words)) + self.end, np.uint32) for words in split]
 
     def learn(self, words: list[str]) -> None:
-        """Find the ids of some words.  Words of letters alone go in one text, which is cut at the word ends."""
-        plain = [w for w in words if w.isalpha()]
+        """Find the ids of some words.
+
+        Words of letters alone go in one text, which is cut at the word ends.  A
+        stop or comma after such a word is a token of its own.
+        """
+        marked = {w: w[:-1] for w in words if w[-1] in MARKS and w[:-1].isalpha()}
+        plain = list({w for w in words if w.isalpha()} | {stem for stem in marked.values() if stem not in self.words})
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
-        ends = np.flatnonzero(self.closes[ids]) + 1
+        ends = (np.flatnonzero(self.closes[ids]) + 1).tolist()
         if len(ends) == len(plain):
             raw = ids.tobytes()
-            self.words.update(zip(plain, (raw[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
-            words = [w for w in words if not w.isalpha()]
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, np.uint32).tobytes()
+            self.words.update(zip(plain, (raw[4 * a : 4 * b] for a, b in zip([0, *ends], ends))))
+            single = {mark: self.alone([mark])[0] for mark in MARKS}
+            self.words.update((w, self.words[stem] + single[w[-1]]) for w, stem in marked.items())
+            words = [w for w in words if w not in self.words]
+        self.words.update(zip(words, self.alone(words)))
+
+    def alone(self, words: list[str]) -> list[bytes]:
+        return [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
 _tokenizers: dict[tuple[str, int], WordTokenizer] = {}
