@@ -35,7 +35,7 @@ Pieces of spaces alone may hold several of them.
 """
 SHORT = (2, 1)
 """Sizes to try where no longer piece ends."""
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 """Words whose ids a worker keeps before it starts over."""
 TEXTS_AT_ONCE = 2000
 
