@@ -53,7 +53,7 @@ def exact_auc(
     finite = F.when(F.abs(F.col("_s")) < F.lit(float("inf")), F.col("_s"))
     stats = base.groupBy(*g).agg(F.avg(finite).alias("_c"), F.stddev_pop(finite).alias("_sd"))
     if g:
-        keyed = base.join(stats, g)
+        keyed = base.join(F.broadcast(stats), g)  # one row per feature
         center = F.coalesce(F.col("_c"), F.lit(0.0))
         scale = F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
     else:
@@ -139,7 +139,7 @@ def binned_auc(
         F.when(iqr > 0, iqr / F.lit(1.349)).otherwise(F.lit(1.0)).alias("_sd"),
     )
     if g:
-        keyed = base.join(stats, g)
+        keyed = base.join(F.broadcast(stats), g)  # one row per feature
         center, scale = F.col("_c"), F.col("_sd")
     else:
         row = stats.first()

@@ -20,13 +20,7 @@ _BAD = "_unparsed"
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false"}
 
 
-# A bare NaN or infinity token after a key: accepted by Spark's reader, not strict JSON.
-_BARE_NON_NUMBER = r'"[^"\\]*"\s*:\s*[+-]?(NaN|INF|Infinity)\s*[,}\]]'
-
-
-def _quoted_value(name: str) -> str:
-    # The field's value is a JSON string (Spark reads "Infinity"-like strings as numbers).
-    return '"' + name + r'"\s*:\s*"'
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_transactions(
@@ -42,10 +36,9 @@ def decode_transactions(
     generator (``inline``), so filters on the fields later in the plan
     reuse the generator's output instead of repeating either per field.
 
-    A value counts as an object when it is non-null, ends with ``}``, its
-    outermost keys can be read (``json_object_keys``) and it holds no bare
-    NaN or infinity token (checked only when such a word occurs); fields of
-    anything else are nulled.  An infinite field that came from a quoted
+    A value counts as an object when, put between brackets, it reads as strict
+    JSON with exactly one element, an object; so two objects back to back or
+    text after the end give nulls.  An infinite field that came from a quoted
     string is nulled too: only JSON numbers (too large: infinity) and the
     text "NaN" give numbers.  ``fields`` limits the parse to the fields a
     job needs (the object test does not depend on them).
@@ -54,14 +47,7 @@ def decode_transactions(
     schema = T.StructType([T.StructField(c, T.DoubleType()) for c in fields] + [T.StructField(_BAD, T.StringType())])
     text = F.col(value_col).cast("string")
     parsed = F.from_json(text, schema, _PARSE_OPTIONS)
-    trimmed = F.rtrim(text, F.lit(" \t\r\n"))
-    maybe_bare = text.contains("NaN") | text.contains("Inf") | text.contains("INF")
-    looks_like_object = (
-        text.isNotNull()
-        & trimmed.endswith("}")
-        & F.json_object_keys(text).isNotNull()
-        & ~(maybe_bare & text.rlike(_BARE_NON_NUMBER))
-    )
+    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT_OPTIONS)
     flat = records.select(
         *keep,
         F.col(value_col).isNull().alias("value_is_null"),
@@ -69,17 +55,19 @@ def decode_transactions(
             F.array(
                 F.struct(
                     parsed.alias("_p"),
-                    F.coalesce(looks_like_object, F.lit(False)).alias("is_object"),
-                    text.alias("_text"),
+                    members.alias("_members"),
                 )
             )
         ),
     )
+    whole = F.when(F.size("_members") == 1, F.get("_members", F.lit(0)))
+    flat = flat.withColumn("_object", whole).withColumn("is_object", F.col("_object").isNotNull())
     inf = F.lit(float("inf"))
 
     def field(c: str):
         v = F.col(f"_p.{c}")
-        from_string = (F.abs(v) == inf) & F.col("_text").rlike(_quoted_value(c))
+        # As text, a number too large reads "Infinity" with the quotes, a string without.
+        from_string = (F.abs(v) == inf) & ~F.col("_object")[c].startswith('"')
         return F.when(F.col("is_object") & ~from_string, v).alias(c)
 
     return flat.select(*keep, "value_is_null", "is_object", *[field(c) for c in fields])

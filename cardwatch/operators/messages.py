@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.messages import decode_transactions, record_outcome, scorable
 from cardwatch.schema import OUTCOMES
-from cardwatch.sources.topic import RECORD_ID, distinct_records, spread_small_input
+from cardwatch.sources.topic import RECORD_ID, distinct_records
 
 
 def decoded_records(records: DataFrame, keep: list[str] | tuple = ("partition", "offset")) -> DataFrame:
@@ -21,7 +21,7 @@ def decoded_records(records: DataFrame, keep: list[str] | tuple = ("partition",
     keep = list(keep)
     cols = list(dict.fromkeys(keep + ["timestamp"])) if "timestamp" in records.columns else keep
     ids = list(dict.fromkeys([*RECORD_ID, *cols]))
-    decoded = decode_transactions(spread_small_input(records.select(*ids, "value")), keep=ids).dropDuplicates(RECORD_ID)
+    decoded = decode_transactions(records.select(*ids, "value"), keep=ids).dropDuplicates(RECORD_ID)
     return decoded.withColumn("outcome", record_outcome())
 
 
@@ -40,7 +40,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     invalid bytes replaced by U+FFFD (``make_valid_utf8``); a byte-order
     mark is kept.
     """
-    decoded = decode_transactions(spread_small_input(records.select(*RECORD_ID, "value")), keep=[*RECORD_ID, "value"])
+    decoded = decode_transactions(records.select(*RECORD_ID, "value"), keep=[*RECORD_ID, "value"])
     bad = decoded.withColumn("reason", record_outcome()).where(F.col("reason") != F.lit("scorable"))
     bad = distinct_records(bad.select(*RECORD_ID, "reason", "value"))
     return bad.select(
@@ -93,7 +93,7 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.007) -> DataFrame:
     A repeated record carries the same key, so no de-duplication pass is
     needed before the sketch.
     """
-    decoded = decode_transactions(spread_small_input(records.select("value")), keep=[], fields=["Time", "Amount"])
+    decoded = decode_transactions(records.select("value"), keep=[], fields=["Time", "Amount"])
     keyed = decoded.where(F.col("Time").isNotNull() & F.col("Amount").isNotNull())
     return keyed.agg(F.approx_count_distinct(F.struct("Time", "Amount"), rsd).cast("long").alias("distinct_keys"))
 

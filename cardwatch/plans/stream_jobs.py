@@ -28,6 +28,8 @@ from cardwatch.streaming.record_log import RecordLog
 
 TOPIC_FILE = "txn_messages.parquet"
 WRITES_FILE = "alert_writes.parquet"
+FILES_PER_BATCH = 500
+"""Bounds each micro-batch when a large backlog is waiting."""
 
 
 def _log_or_empty(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
@@ -42,11 +44,13 @@ _FIELDS_SCHEMA = ", ".join(f"{c} double" for c in TRANSACTION_FIELDS)
 
 
 def _topic_stream(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
-    return stream_topic(spark, path=data_dir, file_glob=TOPIC_FILE, **limits)
+    # The glob matches the table whether it is one file or a folder of part files.
+    return stream_topic(spark, path=f"{data_dir}/{TOPIC_FILE}*", **{"max_files_per_trigger": FILES_PER_BATCH, **limits})
 
 
 def _writes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.readStream.schema(ALERT_WRITE_SCHEMA).option("pathGlobFilter", WRITES_FILE).parquet(data_dir)
+    reader = spark.readStream.schema(ALERT_WRITE_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return reader.parquet(f"{data_dir}/{WRITES_FILE}*")
 
 
 def score_transaction_stream(spark: SparkSession, data_dir: str, model_path: str | None = None, out: str | None = None) -> DataFrame:

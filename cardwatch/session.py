@@ -9,7 +9,6 @@ session; it is never replaced here.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,6 +62,6 @@ def default_model_path(spark: SparkSession, data_dir: str) -> str:
     """
     from cardwatch import __version__
 
-    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:16]
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{__version__}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/cardwatch/models/{tag}/fraud_model"
 

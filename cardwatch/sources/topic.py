@@ -8,7 +8,6 @@ same DataFrame, so every downstream job serves either.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,27 +30,6 @@ def distinct_records(records: DataFrame, identical_copies: bool = True) -> DataF
     return records.dropDuplicates(RECORD_ID)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer partitions than the session's default parallelism.
-
-    Parsing JSON is CPU-bound; a small file stored as one row group is read
-    by one task and would leave the other cores idle.  Inputs with enough
-    partitions (any large table) pass through unchanged, so no shuffle is
-    added where the scan already spreads the work.  Streams pass through.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, PySparkNotImplementedError):
-        # Sessions without RDD access (Spark Connect): leave the input as it is.
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
 def read_topic(
     spark: SparkSession,
     path: str | None = None,

@@ -69,13 +69,11 @@ class AlertStore:
         return self._read_dir(self.log_path)
 
     def _latest_snapshot(self) -> tuple[DataFrame | None, int | None]:
-        snaps = self._read_dir(self.snapshot_path)
-        if snaps is None:
-            return None, None
-        upto = snaps.agg(F.max("upto")).first()[0]
+        finished = self._read_dir(f"{self.snapshot_path}_finished")
+        upto = finished.agg(F.max("upto")).first()[0] if finished is not None else None
         if upto is None:
             return None, None
-        return snaps.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+        return self.spark.read.parquet(f"{self.snapshot_path}/upto={upto}"), int(upto)
 
     def read(self) -> DataFrame:
         """The resolved store: one row per key, the last write by ``order`` holding.
@@ -104,9 +102,9 @@ class AlertStore:
     def compact(self, upto_batch: int) -> None:
         """Fold all batches up to ``upto_batch`` into a new snapshot version.
 
-        Each version is written once to its own ``upto=N`` folder and never
-        overwritten, so a failed compaction leaves the previous version and
-        the log intact; readers take the newest version and the batches
+        Each version has its own ``upto=N`` folder, which counts only once it
+        is marked as finished, so a failed compaction leaves the previous
+        version and the log intact and a retry replaces what it left; readers take the newest version and the batches
         after it.  Log batches are kept (a replayed batch at or below the
         snapshot is already folded in and is skipped by readers).
         """
@@ -123,4 +121,7 @@ class AlertStore:
             rows = rows.drop("batch_id")
         payload = [c for c in dict.fromkeys(self.fields + self.order) if c not in self.key]
         resolved = latest_per_key(rows, self.key, self.order, payload)
-        resolved.write.mode("errorifexists").parquet(f"{self.snapshot_path}/upto={int(upto_batch)}")
+        resolved.write.mode("overwrite").parquet(f"{self.snapshot_path}/upto={int(upto_batch)}")
+        # Readers go by this mark, so what an interrupted run left behind is never read.
+        mark = self.spark.range(1).select(F.lit(int(upto_batch)).alias("upto"))
+        mark.write.mode("append").parquet(f"{self.snapshot_path}_finished")

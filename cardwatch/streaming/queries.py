@@ -19,7 +19,7 @@ from cardwatch.operators import model as Mo
 from cardwatch.operators.reports import dashboard_summary
 from cardwatch.operators.store import predicted_feed
 from cardwatch.schema import ALERT_FIELDS, OUTCOMES, TRANSACTION_FIELDS
-from cardwatch.sources.topic import RECORD_ID, spread_small_input
+from cardwatch.sources.topic import RECORD_ID
 from cardwatch.streaming.alert_store import AlertStore
 from cardwatch.streaming.record_log import RecordLog
 
@@ -89,7 +89,7 @@ def start_alert_scoring(
     def handle(raw: DataFrame, batch_id: int) -> None:
         # Each micro-batch is a plain DataFrame: parse and score it as a batch,
         # spread over the cores when the batch arrived in few partitions.
-        batch = scored_alerts(spread_small_input(raw), model).dropDuplicates(RECORD_ID).persist()
+        batch = scored_alerts(raw, model).dropDuplicates(RECORD_ID).persist()
         try:
             if preview_rows and not batch.isEmpty():
                 batch.select(*ALERT_FIELDS).show(preview_rows, truncate=False)
@@ -180,7 +180,7 @@ def start_decode_to_table(
     table = RecordLog(spark, table_path)
     quarantine = RecordLog(spark, quarantine_path)
     def handle(raw: DataFrame, batch_id: int) -> None:
-        batch = decode_transactions(spread_small_input(raw), keep=[*RECORD_ID, "value"]).persist()
+        batch = decode_transactions(raw, keep=[*RECORD_ID, "value"]).persist()
         try:
             table.write_new(batch.where("is_object").select(*RECORD_ID, *TRANSACTION_FIELDS), batch_id)
             quarantine.write_new(
@@ -207,7 +207,7 @@ def start_quality_counts(records: DataFrame, seen_path: str, counts_path: str, c
     spark = records.sparkSession
     seen = RecordLog(spark, seen_path)
     def handle(raw: DataFrame, batch_id: int) -> None:
-        decoded = decode_transactions(spread_small_input(raw), keep=list(RECORD_ID)).withColumn("outcome", record_outcome())
+        decoded = decode_transactions(raw, keep=list(RECORD_ID)).withColumn("outcome", record_outcome())
         new = seen.write_new(decoded.select(*RECORD_ID, "outcome"), batch_id)
         counts = new.groupBy("outcome").agg(F.count(F.lit(1)).alias("records")).withColumn("batch_id", F.lit(int(batch_id)))
         counts.write.mode("overwrite").parquet(f"{counts_path}/batch_id={int(batch_id)}")
@@ -237,7 +237,7 @@ def start_record_scoring(
     table = RecordLog(spark, table_path)
 
     def handle(raw: DataFrame, batch_id: int) -> None:
-        batch = spread_small_input(raw)
+        batch = raw
         if alerts_only:
             scored = scored_alerts(batch, model).drop("timestamp")
         else:

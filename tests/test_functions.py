@@ -67,6 +67,11 @@ def test_decode_rules(spark):
         '{"Time":NaN,"Amount":1}',
         '{"Time":"Infinity","Amount":1,"V1":"-INF"}',
         '{"note":"a \\"x\\": NaN, b","Time":1}',
+        '{"Time":1}{"Time":3}',
+        '{"Time":1} x}',
+        "{'Time':1}",
+        '{"Time":1,"note":"a\x01b"}',
+        '{"V1":1e999,"n":{"V1":"a"}}',
     ]
     df = spark.createDataFrame([(i, p.encode() if p is not None else None) for i, p in enumerate(payloads)], "offset long, value binary")
     out = {r.offset: r for r in decode_transactions(df, keep=["offset"]).withColumn("outcome", record_outcome()).collect()}
@@ -82,6 +87,9 @@ def test_decode_rules(spark):
     assert not out[13].is_object and out[13].Amount is None
     assert out[14].is_object and out[14].Time is None and out[14].V1 is None and out[14].Amount == 1.0
     assert out[15].is_object and out[15].Time == 1.0
+    for i in (16, 17, 18, 19):
+        assert not out[i].is_object and out[i].Time is None, i
+    assert out[20].V1 == float("inf")
     assert out[0].outcome == "invalid_features"
 
 

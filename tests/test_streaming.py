@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.plans.alert_jobs import FRAUD_DASHBOARD_SUMMARY_SQL
+from cardwatch.plans import stream_jobs
 from cardwatch.plans.message_jobs import MESSAGE_PARSE_OUTCOMES_SQL
 from cardwatch.plans.stream_jobs import STREAM_DECODE_TO_TABLE_SQL, STREAM_UPSERT_ALERT_STORE_SQL
 from cardwatch.schema import ALERT_FIELDS, ALERT_WRITE_SCHEMA, TRANSACTION_FIELDS
@@ -217,3 +218,23 @@ def test_empty_input_gives_empty_results(spark, root, scratch):
     assert (figures.total, figures.max_amount, figures.last_time) == (0, 0.0, 0.0)
     counts = {r.outcome: r.records for r in S.stream_message_quality_counts(spark, empty).collect()}
     assert set(counts.values()) == {0} and len(counts) == 5
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark, root, scratch):
+    table = spark.read.parquet(f"{root}/sf0.001/txn_messages.parquet")
+    counts = []
+    for name, parts in (("one", 1), ("many", 3)):
+        table.repartition(parts).write.parquet(f"{scratch}/{name}/txn_messages.parquet")
+        counts.append(stream_jobs.stream_decode_to_table(spark, f"{scratch}/{name}").count())
+    assert counts[0] == counts[1] == stream_jobs.stream_decode_to_table(spark, f"{root}/sf0.001").count() > 0
+
+
+def test_interrupted_compaction_is_replaced(spark, scratch):
+    store = AlertStore(spark, f"{scratch}/store", order=["seq"])
+    row = spark.createDataFrame([(1.0, 2.0, 0.9, 1.0, None, 1)], "time double, amount double, fraud_probability double, prediction double, clazz double, seq int")
+    store.write_batch(row, 0)
+    # A snapshot that a stopped run left half-written: no rows, never marked as finished.
+    row.limit(0).write.parquet(f"{store.snapshot_path}/upto=0")
+    assert store.read().count() == 1
+    store.compact(0)
+    assert store.read().count() == 1
