@@ -24,7 +24,7 @@ SLOTS = 256
 MISS = 1e-4
 """Largest accepted chance that a pair exactly at the threshold shares no band."""
 
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 128
 BLOCK_SHINGLES = 2_000_000
 """Shingles of one family compared in one task; larger families are compared block by block."""
 
@@ -53,7 +53,7 @@ def distinct_shingles(words: Words, width: int) -> Iterator[tuple[int, np.ndarra
 def signatures(text: np.ndarray, elements: np.ndarray, n_texts: int, slots: int = SLOTS) -> np.ndarray:
     """SuperMinHash signatures, one row of ``slots`` values per text; ``text`` must be sorted."""
     out = np.full(n_texts * slots, np.iinfo(np.uint64).max, np.uint64)
-    order = np.broadcast_to(np.arange(slots, dtype=np.uint16), (len(text), slots)).copy()
+    order = np.broadcast_to(np.arange(slots, dtype=np.min_scalar_type(slots - 1)), (len(text), slots)).copy()
     every = np.arange(len(text))
     for j in range(slots):
         draw = mix(elements + np.uint64((j + 1) * 0x632BE59BD9B4E019 & (1 << 64) - 1))
