@@ -20,6 +20,14 @@ from cardwatch.llm.pieces import encode_pieces, load_vocabulary
 from cardwatch.llm.tables import documents, written
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    # Whole texts are long rows; the default of 10,000 a batch takes much memory on both sides.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     # n_chars follows the text, which a stage may have changed.
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*columns)
@@ -27,6 +35,7 @@ def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set every document's language by its text; documents far from every known language go."""
+    _small_batches(spark)
     model = fit_languages(docs)
     found = docs.withColumn("_found", language_of(F.col("text"), model)).where("_found.accepted")
     return found.withColumn("lang", F.col("_found.language")).select(*docs.columns)
@@ -39,6 +48,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies; of rows that repeat a doc_id, one stays too."""
+    _small_batches(spark)
     kept = near_duplicate_groups(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null")).select(*docs.columns)
 
@@ -50,6 +60,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every text: doc_id, source, n_tokens and ids."""
+    _small_batches(spark)
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     ids = docs.select("doc_id", "source", encode_pieces(F.col("text"), vocabulary).alias("ids"))
     return ids.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids")
