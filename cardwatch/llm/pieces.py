@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from math import inf
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -33,8 +34,6 @@ UNITS = [
 
 Pieces of spaces alone may hold several of them.
 """
-SHORT = (2, 1)
-"""Sizes to try where no longer piece ends."""
 REMEMBERED = 250_000
 """Words whose ids a worker keeps before it starts over."""
 TEXTS_AT_ONCE = 2000
@@ -75,14 +74,12 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
         self.longest = max(map(len, vocabulary.ids), default=1)
-        # The sizes that pieces with these last three characters have, longest first.
-        self.sizes: dict[str, tuple[int, ...]] = {}
-        for piece in sorted(vocabulary.ids, key=len):
-            if len(piece) > 2 and self.sizes.get(piece[-3:], SHORT)[0] < len(piece):
-                self.sizes[piece[-3:]] = len(piece), *self.sizes.get(piece[-3:], SHORT)
-        # For each piece, whether it may follow another one.
-        self.known: dict[str, dict[str, bool]] = {piece: {} for piece in vocabulary.ids}
-        self.last: list[str] = []
+        self.packed = {piece: array("i", [i]).tobytes() for piece, i in vocabulary.ids.items()}
+        # Finds all pieces that end at a character, the longest first; each knows which ones it may follow.
+        self.pieces = ahocorasick.Automaton()
+        for piece in vocabulary.ids:
+            self.pieces.add_word(piece, (len(piece) - 1, piece, {}))
+        self.pieces.make_automaton()
         self.grown: dict[str, tuple[list, list] | None] = {}
         self.words: dict[str, bytes] = {}
         self.unit = re.compile(next(pattern for pattern, joined in UNITS if not any(re.search(joined, p) for p in vocabulary.ids)))
@@ -129,74 +126,56 @@ class Encoder:
                 j += 1
         return True
 
-    def search(self, text: str, same: int = 0) -> Iterator[str]:
-        """Yield the pieces of ``text``, each as soon as no later character can change it.
-
-        The first ``same`` characters must be those of the text before: their
-        backpointers are kept, as they don't depend on what follows.
-        """
-        known, sizes, longest = self.known, self.sizes, self.longest
-        before = ""  # the last piece that was given out
-        done = 0  # where it ends
-        last = self.last  # last[i]: the piece that ends the prefix up to done + i + 1
-        del last[same:]
-        for end in range(same + 1, len(text) + 1):
-            for size in sizes.get(text[end - 3 : end] if end > 2 else "", SHORT):
-                start = end - size
-                if start < done:
-                    continue
-                piece = text[start:end]
-                fits = known.get(piece)
-                if fits is None:
-                    if size > 1:
-                        continue
-                    fits = known[piece] = {}
-                left = last[start - done - 1] if start > done else before
-                fit = fits.get(left)
-                if fit is None:
-                    fit = fits[left] = self.follows(left, piece)
-                if fit:
-                    last.append(piece)
-                    break
-            if len(last) >= 4 * longest:
+    def search(self, text: str) -> Iterator[str]:
+        """Yield the pieces of ``text``, each as soon as no later character can change it."""
+        longest = self.longest
+        last = [""]  # last[i]: the piece that ends the prefix up to done + i
+        done = 0  # where the pieces given out end
+        next_end = 0
+        for end, (more, piece, fits) in self.pieces.iter(text):
+            if end < next_end:
+                continue  # the piece that ends here is found
+            while end > next_end:  # no piece holds these characters
+                last.append(text[next_end])
+                next_end += 1
+            left = last[end - more - done]
+            fit = fits.get(left)
+            if fit is None:
+                fit = fits[left] = self.follows(left, piece)
+            if not fit:
+                continue
+            last.append(piece)
+            next_end += 1
+            if len(last) > 4 * longest:
                 # Later pieces start within the window, so what all its paths share is settled.
-                paths = {end - i for i in range(longest)}
+                paths = {next_end - i for i in range(longest)}
                 while len(paths) > 1:
                     at = max(paths)
                     paths.remove(at)
-                    paths.add(at - len(last[at - done - 1]))
+                    paths.add(at - len(last[at - done]))
                 settled = paths.pop()
                 if settled > done:
-                    out = self.trace(last, settled - done)
-                    yield from out
-                    before, done = out[-1], settled
-                    del last[: len(last) - (end - done)]
-        yield from self.trace(last, len(last))
-        if done:
-            last.clear()
+                    yield from self.trace(last, settled - done)
+                    del last[: settled - done]
+                    done = settled
+        last += text[next_end:]
+        yield from self.trace(last, len(last) - 1)
 
     @staticmethod
     def trace(last: list[str], end: int) -> list[str]:
         out = []
         while end > 0:
-            out.append(last[end - 1])
+            out.append(last[end])
             end -= len(out[-1])
         return out[::-1]
 
     def learn(self, words: set[str]) -> None:
-        """Find the ids of some words.  In sorted order, each takes over what it shares with the one before."""
-        ids_of, before = self.v.ids, ""
-        for word in sorted(words):
-            same, most = 0, min(len(word), len(self.last))
-            while same < most and word[same] == before[same]:
-                same += 1
-            ids: list[int] = []
-            for piece in self.search(word, same):
-                known = ids_of.get(piece)
-                ids += [known] if known is not None else [self.v.byte_ids[b] for b in piece.encode()]
-            self.words[word] = array("i", ids).tobytes()
-            before = word
-        self.last.clear()
+        """Find and remember the ids of some words."""
+        for word in words:
+            self.words[word] = b"".join([self.packed.get(piece) or self.spelled(piece) for piece in self.search(word)])
+
+    def spelled(self, character: str) -> bytes:
+        return array("i", [self.v.byte_ids[b] for b in character.encode()]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as 32-bit integers; none for null and for an empty text."""
