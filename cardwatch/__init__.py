@@ -7,4 +7,4 @@ computes the analyst reports built on that store.  Every job is a
 DataFrame plan; nothing is pulled through the Spark driver.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

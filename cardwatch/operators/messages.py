@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.messages import decode_transactions, record_outcome, scorable
+from cardwatch.functions.messages import decode_transactions, record_outcome
 from cardwatch.schema import OUTCOMES
 from cardwatch.sources.topic import RECORD_ID, distinct_records
 
 
-def decoded_records(records: DataFrame, keep: list[str] | tuple = ("partition", "offset")) -> DataFrame:
+def has_usable_features() -> Column:
+    """Records that the model can score, told by their outcome."""
+    return F.col("outcome").isin("null_key", "scorable")
+
+
+def decoded_records(
+    records: DataFrame, keep: list[str] | tuple = ("partition", "offset"), where: Column | None = None
+) -> DataFrame:
     """Distinct records decoded into the 31 fields, with their outcome.
 
     Each delivered row is decoded where it is read and copies are removed
     afterwards by record id: the shuffle then carries fixed-width decoded
     values instead of the raw payloads, stays a hash aggregate, and drops
-    the columns a query does not use.
+    the columns a query does not use.  Copies are identical, so the outcome is
+    part of the grouping: later filters on it, like ``where``, apply below the shuffle.
     """
     keep = list(keep)
     cols = list(dict.fromkeys(keep + ["timestamp"])) if "timestamp" in records.columns else keep
     ids = list(dict.fromkeys([*RECORD_ID, *cols]))
-    decoded = decode_transactions(records.select(*ids, "value"), keep=ids).dropDuplicates(RECORD_ID)
-    return decoded.withColumn("outcome", record_outcome())
+    decoded = decode_transactions(records.select(*ids, "value"), keep=ids).withColumn("outcome", record_outcome())
+    if where is not None:
+        decoded = decoded.where(where)
+    return decoded.dropDuplicates([*RECORD_ID, "outcome"])
 
 
 def outcome_counts(decoded: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.007) -> DataFrame:
 
 def label_balance(decoded: DataFrame) -> DataFrame:
     """Records with usable features per Class value (0.0, 1.0 or null)."""
-    return decoded.where(scorable()).groupBy("Class").agg(F.count(F.lit(1)).alias("records"))
+    return decoded.where(has_usable_features()).groupBy("Class").agg(F.count(F.lit(1)).alias("records"))
 
 
 def unalerted_fraud(decoded: DataFrame, writes: DataFrame) -> DataFrame:
@@ -110,9 +120,7 @@ def unalerted_fraud(decoded: DataFrame, writes: DataFrame) -> DataFrame:
     store side is reduced to one row per key first, and adaptive execution
     splits a skewed key on the topic side.
     """
-    fraud = decoded.where(
-        (F.col("Class") == 1.0) & scorable() & F.col("Time").isNotNull() & F.col("Amount").isNotNull()
-    ).select("partition", "offset", "Time", "Amount")
+    fraud = decoded.where((F.col("Class") == 1.0) & (F.col("outcome") == "scorable")).select("partition", "offset", "Time", "Amount")
     keys = writes.where(F.col("time").isNotNull() & F.col("amount").isNotNull()).select(
         F.col("time").alias("Time"), F.col("amount").alias("Amount")
     ).distinct()

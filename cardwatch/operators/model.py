@@ -40,7 +40,7 @@ class FittedModel:
     split: DataFrame | None = None
 
     def release(self) -> None:
-        """Drop the cached split; ``train`` and ``test`` stay usable (recomputed on use)."""
+        """Drop the cached split.  Use ``train`` and ``test`` before: a split computed anew can differ."""
         if self.split is not None:
             self.split.unpersist()
 
@@ -67,7 +67,6 @@ def fit_model(history: DataFrame, label: str = "Class", prefix: str = "V", weigh
     probability vector and no fraud probability.
     """
     features = feature_columns(history, prefix)
-    # A small history stored as one row group would train in one task.
     rows = training_rows(history, features, label).select(*history.columns)
     split = train_test_split(rows, weights, seed).persist()
     is_train = F.col("is_train")

@@ -9,6 +9,7 @@ from cardwatch.operators import reports
 from cardwatch.operators.store import null_key_writes as _null_key_writes
 from cardwatch.operators.store import predicted_feed, resolve_store
 from cardwatch.session import run_dir
+from cardwatch.sources.external_store import read_alerts, send_alerts
 from cardwatch.sources.tables import read_table
 
 # Reference SQL shared by the store-based queries: the store a write log leaves.
@@ -248,3 +249,22 @@ FROM t GROUP BY batch_id HAVING sum(c) > count(*)"""
 def rewritten_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Micro-batches written to the store more than once, as after a restart."""
     return reports.rewritten_batches(_writes(spark, data_dir))
+
+
+EXTERNAL_ALERTS_SQL = "WITH " + STORE_CTE + "SELECT time, amount, fraud_probability, prediction, clazz FROM store"
+
+
+def sync_external_alert_store(
+    spark: SparkSession,
+    data_dir: str,
+    format: str = "parquet",
+    write_options: dict[str, str] | None = None,
+    read_options: dict[str, str] | None = None,
+    mode: str = "overwrite",
+) -> DataFrame:
+    """Write the resolved alerts to an external store by format name and options, and read its table back."""
+    if write_options is None:
+        write_options = {"path": run_dir(spark, "sync_external_alert_store") + "/alerts"}
+    skipped = send_alerts(read_table(spark, data_dir, "alert_writes"), format, write_options, mode)
+    print(f"external store: {skipped} null-key writes left out")
+    return read_alerts(spark, format, write_options if read_options is None else read_options)

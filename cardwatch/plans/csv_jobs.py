@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.plans.model_jobs import train_model
-from cardwatch.session import run_dir
+from cardwatch.session import default_model_path, run_dir
 from cardwatch.sources import csv_export as C
 from cardwatch.sources.tables import read_table
 
@@ -37,7 +37,10 @@ FROM c GROUP BY file"""
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.classify_lines(read_table(spark, data_dir, "txn_csv_lines"))
+    # Written once: every job reads the classified lines several times.
+    path = run_dir(spark, "csv_lines") + "/classified"
+    C.classify_lines(read_table(spark, data_dir, "txn_csv_lines")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def csv_file_check(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -71,21 +74,20 @@ def csv_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = _classified(spark, data_dir)
     names = C.header_names(classified)
     named = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, name string")
-    types = C.inferred_types(classified)
+    types = C.inferred_types(C.in_order(classified, names))
     return named.join(types, "position", "left").selectExpr("position", "name", "coalesce(type, 'string') AS type")
 
 
 def load_export(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Typed transactions from the raw export lines; malformed lines go to ``quarantine``.
 
-    The header names are checked (present, unique, and the transaction
-    fields); types are inferred over all well-formed lines first, so the
+    Every file's header must hold the transaction fields, in any order; types are inferred over all well-formed lines first, so the
     small per-column type table is the only thing brought to the driver.
     """
     classified = _classified(spark, data_dir)
-    names = C.header_names(classified)
-    if names != C.TRANSACTION_FIELDS:
-        raise ValueError(f"export header {names} is not the transaction header")
+    names = C.TRANSACTION_FIELDS
+    C.check_headers(classified, names)
+    classified = C.in_order(classified, names)
     types = {r["position"]: r["type"] for r in C.inferred_types(classified).collect()}
     out = quarantine or run_dir(spark, "load_labelled_csv") + "/quarantine"
     C.quarantined_lines(classified).write.mode("overwrite").parquet(out)
@@ -103,14 +105,16 @@ LOAD_LABELLED_CSV_SQL = (
 )
 
 
-def load_labelled_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def load_labelled_csv(spark: SparkSession, data_dir: str, quarantine: str | None = None, table: str | None = None) -> DataFrame:
     """Read raw labelled CSV lines into a typed transaction table, quarantining malformed lines."""
-    return load_export(spark, data_dir, quarantine)
+    path = table or run_dir(spark, "load_labelled_csv") + "/transactions"
+    load_export(spark, data_dir, quarantine).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def train_from_csv_export(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the fraud model straight from the raw CSV exports; report train/test sizes and AUC."""
     rows = load_export(spark, data_dir)
-    path = model_path or run_dir(spark, "train_from_csv_export") + "/fraud_model"
+    path = model_path or default_model_path(spark, data_dir) + "_from_csv"
     _, result = train_model(spark, rows, path)
     return result

@@ -149,4 +149,4 @@ WHERE outcome = 'scorable' AND "Class" = 1 AND NOT EXISTS (
 
 def unalerted_labelled_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled fraud on the topic whose key has no row in the alert store."""
-    return M.unalerted_fraud(M.decoded_records(_records(spark, data_dir)), read_table(spark, data_dir, "alert_writes"))
+    return M.unalerted_fraud(M.decoded_records(_records(spark, data_dir), where=F.col("Class") == 1.0), read_table(spark, data_dir, "alert_writes"))

@@ -11,7 +11,7 @@ from cardwatch.functions.bands import probability_band
 from cardwatch.functions.features import usable_features
 from cardwatch.functions.auc import exact_auc
 from cardwatch.operators import model as Mo
-from cardwatch.operators.messages import decoded_records
+from cardwatch.operators.messages import decoded_records, has_usable_features
 from cardwatch.operators.reports import chronological, high_risk_flag
 from cardwatch.operators.store import has_key, latest_per_key
 from cardwatch.schema import ALERT_FIELDS
@@ -34,18 +34,20 @@ def _model_exists(spark: SparkSession, path: str) -> bool:
 def train_model(spark: SparkSession, history: DataFrame, model_path: str, label: str = "Class") -> tuple[Mo.FittedModel, DataFrame]:
     """Fit the forest on ``history``, save it (overwriting) before evaluation, report hold-out AUC.
 
+    The scored hold-out rows are kept beside the model (``holdout_rows``), since
+    a split computed anew need not put every row on the same side.
+
     Returns the fitted model and a one-row DataFrame: ``train_rows``,
     ``test_rows`` and ``auc`` (exact, ties half; null with one class).
     The AUC is printed to 4 decimals.
     """
     fitted = Mo.fit_model(history, label=label)
     Mo.save_model(fitted.model, model_path)
-    scored = Mo.score(fitted.model, fitted.test, keep=[label]).persist()
     try:
-        auc_row = exact_auc(scored, "fraud_probability", label).first()
+        Mo.score(fitted.model, fitted.test, keep=[label]).write.mode("overwrite").parquet(f"{model_path}_holdout")
     finally:
-        scored.unpersist()
         fitted.release()
+    auc_row = exact_auc(holdout_rows(spark, model_path), "fraud_probability", label).first()
     auc = auc_row["auc"] if auc_row is not None else None
     sizes = fitted.train_rows, fitted.test_rows
     print(f"hold-out ROC AUC: {auc:.4f}" if auc is not None else "hold-out ROC AUC: n/a (one class in test rows)")
@@ -53,6 +55,11 @@ def train_model(spark: SparkSession, history: DataFrame, model_path: str, label:
     return fitted, result
 
 
+def holdout_rows(spark: SparkSession, model_path: str) -> DataFrame:
+    """The rows that the model at ``model_path`` was tested on: label, fraud_probability, prediction."""
+    return spark.read.parquet(f"{model_path}_holdout")
+
+
 def train_fraud_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train on the labelled history, save the model, and report its hold-out ROC AUC."""
     path = model_path or default_model_path(spark, data_dir)
@@ -100,13 +107,13 @@ def model_reload_consistency(spark: SparkSession, data_dir: str, model_path: str
 def holdout_confusion_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Hold-out rows by predicted and true class for the forest just trained."""
     path = model_path or default_model_path(spark, data_dir)
-    fitted, _ = train_model(spark, _history(spark, data_dir), path)
-    return Mo.evaluate(Mo.score(fitted.model, fitted.test)).select("tp", "fp", "fn", "tn")
+    train_model(spark, _history(spark, data_dir), path)
+    return Mo.evaluate(holdout_rows(spark, path)).select("tp", "fp", "fn", "tn")
 
 
 def _scorable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decoded_records(read_table(spark, data_dir, "txn_messages"))
-    return decoded.where(usable_features())
+    return decoded.where(has_usable_features())
 
 
 def evaluate_model_on_messages(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -123,6 +130,29 @@ def model_score_histogram(spark: SparkSession, data_dir: str, model_path: str |
     return scored.groupBy(probability_band("fraud_probability").alias("band")).agg(F.count(F.lit(1)).alias("records"))
 
 
+def model_probability_drift(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per hour, how the fraud probabilities of topic records spread over bands, beside those of the hold-out rows."""
+    path = model_path or default_model_path(spark, data_dir)
+    model = saved_model(spark, data_dir, path)
+    timed = _scorable_messages(spark, data_dir).where(F.abs("Time") < float("inf"))
+    band = probability_band("fraud_probability").alias("band")
+    hour = F.floor(F.col("Time") / 3600).alias("hour")
+    found = Mo.score(model, timed, keep=["Time"]).groupBy(hour, band).agg(F.count("*").alias("records"))
+    held = holdout_rows(spark, path).groupBy(band).agg(F.count("*").alias("held"))
+    # One column per band: every hour then lists all ten, and the hold-out table has one row.
+    bands = [i / 10 for i in range(10)]
+    in_band = lambda value: F.array(*(F.coalesce(F.sum(F.when(F.col("band") == b, F.col(value))), F.lit(0)) for b in bands))
+    held = held.agg(in_band("held").alias("held"), F.sum("held").alias("all_held"))
+    hours = found.groupBy("hour").agg(in_band("records").alias("records"), F.sum("records").alias("hour_records"))
+    rows = hours.join(F.broadcast(held)).select("*", F.posexplode(F.array(*map(F.lit, bands))).alias("at", "band"))
+    records = F.get("records", F.col("at"))
+    return rows.select(
+        "hour", "band", records.alias("records"), "hour_records",
+        (records / F.col("hour_records")).alias("share"),
+        F.try_divide(F.get("held", F.col("at")), F.col("all_held")).alias("holdout_share"),
+    )
+
+
 def _history_alerts(scored: DataFrame) -> DataFrame:
     alerts = scored.where((F.col("prediction") == 1.0) | (F.col("Class") == 1))
     return alerts.select(

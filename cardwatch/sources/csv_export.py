@@ -59,7 +59,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file",
         F.col("_text").alias("_header"),
         (F.col("_text") == F.lit(EXPECTED_HEADER)).alias("header_ok"),
-        F.size(F.split(F.col("_text"), ",", -1)).alias("_width"),
+        _fields(F.col("_text")).alias("names"),
     )
     j = base.join(headers, "file", "left").withColumn("values", _fields(F.col("_text")))
     not_numeric = F.exists("values", lambda v: v.isNotNull() & ~v.rlike(NUMBER_PATTERN))
@@ -67,15 +67,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("line_no") == 1, "header")
         .when(F.trim(F.col("_text")) == F.lit(""), "blank")
         .when(F.col("_text") == F.col("_header"), "repeated_header")
-        .when(F.size("values") != F.col("_width"), "malformed")
+        .when(F.size("values") != F.size("names"), "malformed")
         .when(not_numeric, "malformed")
         .otherwise("data")
     )
     reason = (
-        F.when(F.size("values") != F.col("_width"), "field_count").when(not_numeric, "not_numeric")
+        F.when(F.size("values") != F.size("names"), "field_count").when(not_numeric, "not_numeric")
     )
     j = j.withColumn("kind", kind).withColumn("reason", F.when(F.col("kind") == "malformed", reason))
-    return j.select("file", "line_no", "line", "header_ok", "kind", "reason", "values")
+    return j.select("file", "line_no", "line", "header_ok", "kind", "reason", "names", "values")
 
 
 def file_checks(classified: DataFrame) -> DataFrame:
@@ -107,6 +107,21 @@ def header_names(classified: DataFrame) -> list[str]:
     return names
 
 
+def check_headers(classified: DataFrame, names: list[str]) -> None:
+    """Raise if a file's header does not hold exactly ``names``, in any order."""
+    wanted = F.array(*map(F.lit, sorted(names)))
+    wrong = classified.where((F.col("line_no") == 1) & ~F.array_sort("names").eqNullSafe(wanted)).select("file", "line").first()
+    if wrong:
+        raise ValueError(f"{wrong.file}: header {wrong.line!r} does not hold the columns {names}")
+
+
+def in_order(classified: DataFrame, names: list[str]) -> DataFrame:
+    """Put every line's values in the order of ``names``, by the header of its own file."""
+    placed = F.array(*(F.get("values", (F.array_position("names", n) - 1).cast("int")) for n in names))
+    same = F.col("names") == F.array(*map(F.lit, names))
+    return classified.withColumn("values", F.when(same, F.col("values")).otherwise(placed))
+
+
 def inferred_types(classified: DataFrame) -> DataFrame:
     """Per column position: int, bigint, double or string, over the non-null values of data lines.
 
@@ -116,10 +131,11 @@ def inferred_types(classified: DataFrame) -> DataFrame:
     """
     data = classified.where(F.col("kind") == "data").select(F.posexplode("values").alias("position", "v"))
     v = F.col("v")
-    is_int = v.rlike(INTEGER_PATTERN)
+    whole = F.when(v.rlike(INTEGER_PATTERN), v.try_cast("decimal(38,0)"))
+    within = lambda bits: F.coalesce(whole.between(-(2**bits), 2**bits - 1), F.lit(False))
     stats = data.where(v.isNotNull()).groupBy("position").agg(
-        F.bool_and(is_int & v.try_cast("decimal(38,0)").between(-(2**31), 2**31 - 1)).alias("_i"),
-        F.bool_and(is_int & v.try_cast("decimal(38,0)").between(-(2**63), 2**63 - 1)).alias("_l"),
+        F.bool_and(within(31)).alias("_i"),
+        F.bool_and(within(63)).alias("_l"),
         F.bool_and(v.rlike(NUMBER_PATTERN)).alias("_d"),
     )
     return stats.select(

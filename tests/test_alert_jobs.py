@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cardwatch.plans import alert_jobs as J
+from cardwatch.sources.external_store import read_alerts
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -35,3 +36,13 @@ CASES = [
 def test_matches_reference_sql(spark, root, sf, job, sql):
     data_dir = os.path.join(root, sf)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_external_store_by_format_and_options(spark, root, scratch):
+    data = os.path.join(root, "odd")
+    options = {"path": os.path.join(scratch, "alerts"), "compression": "none"}
+    assert read_alerts(spark, "orc", options).count() == 0
+    for _ in range(2):
+        assert_same(J.sync_external_alert_store(spark, data, "orc", options), duck(data), J.EXTERNAL_ALERTS_SQL)
+    with pytest.raises(Exception, match="no_such_format"):
+        read_alerts(spark, "no_such_format", options)

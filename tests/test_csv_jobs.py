@@ -55,3 +55,22 @@ def test_line_rules(spark):
     assert (check.lines, check.header_ok, check.data_lines, check.malformed_lines, check.blank_lines, check.repeated_headers) == (9, True, 3, 3, 1, 1)
     types = {r.position: r.type for r in C.inferred_types(C.classify_lines(df)).collect()}
     assert types[1] == "double" and types[2] == "double" and types[31] == "int"
+
+
+def test_columns_follow_each_files_header(spark, scratch):
+    names = C.TRANSACTION_FIELDS
+    values = {n: str(i) for i, n in enumerate(names)} | {"V1": "9" * 40}
+    lines = []
+    for file, order in [("a.csv", names), ("b.csv", names[::-1])]:
+        lines += [(file, 1, ",".join(f'"{n}"' for n in order)), (file, 2, ",".join(values[n] for n in order))]
+    path = os.path.join(scratch, "txn_csv_lines.parquet")
+    spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(path)
+    rows = J.load_labelled_csv(spark, scratch).collect()
+    assert len(rows) == 2 and all(r[n] == float(values[n]) for r in rows for n in names)
+
+
+def test_wrong_header_is_rejected(spark, scratch):
+    lines = [("a.csv", 1, C.EXPECTED_HEADER), ("b.csv", 1, C.EXPECTED_HEADER.replace("V7", "W7"))]
+    spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(os.path.join(scratch, "txn_csv_lines.parquet"))
+    with pytest.raises(ValueError, match="b.csv"):
+        J.load_labelled_csv(spark, scratch)

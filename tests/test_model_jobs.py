@@ -55,8 +55,38 @@ def test_batch_scores_every_usable_row(spark, sf, scratch):
 
 def test_confusion_counts_sum_to_test_rows(spark, root, scratch):
     data = os.path.join(root, "sf0.01")
-    c = J.holdout_confusion_counts(spark, data, os.path.join(scratch, "m")).collect()[0]
-    assert min(c.tp, c.fp, c.fn, c.tn) >= 0 and c.tp + c.fp + c.fn + c.tn > 0
+    path = os.path.join(scratch, "m")
+    c = J.holdout_confusion_counts(spark, data, path).collect()[0]
+    fraud = J.holdout_rows(spark, path).where("Class = 1").count()
+    assert (c.tp + c.fn, c.tp + c.fp + c.fn + c.tn) == (fraud, J.holdout_rows(spark, path).count())
+
+
+def test_holdout_holds_the_rows_that_did_not_train(spark, root, scratch, monkeypatch):
+    seen = {}
+    fit = Mo.fit_model
+
+    def watched(*args, **kwargs):
+        fitted = fit(*args, **kwargs)
+        seen["test"] = sorted(map(tuple, Mo.score(fitted.model, fitted.test, keep=["Class"]).collect()))
+        return fitted
+
+    monkeypatch.setattr(Mo, "fit_model", watched)
+    path = os.path.join(scratch, "m")
+    size = J.train_fraud_model(spark, os.path.join(root, "sf0.01"), path).first().test_rows
+    kept = sorted(map(tuple, J.holdout_rows(spark, path).collect()))
+    assert len(kept) == size and kept == seen["test"]
+
+
+def test_probability_drift_shares_sum_to_one(spark, root, scratch):
+    rows = J.model_probability_drift(spark, os.path.join(root, "sf0.01"), os.path.join(scratch, "m")).collect()
+    hours = {}
+    for r in rows:
+        hours.setdefault(r.hour, []).append(r)
+    assert hours
+    for bands in hours.values():
+        assert sorted(r.band for r in bands) == [i / 10 for i in range(10)]
+        assert sum(r.records for r in bands) == bands[0].hour_records
+        assert math.isclose(sum(r.share for r in bands), 1) and math.isclose(sum(r.holdout_share for r in bands), 1)
 
 
 def test_evaluation_on_messages(spark, sf, scratch):
