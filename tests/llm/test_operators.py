@@ -153,6 +153,21 @@ def test_boilerplate_lines(spark, odd, empty):
     assert without_boilerplate(empty).collect() == []
 
 
+def test_near_copies_count_as_one_page(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
+    page = lambda: [[word() for _ in range(12)] for _ in range(20)]
+    text = lambda lines: "\n".join(["Menu", *map(" ".join, lines)])
+    first, rows = page(), [(i, text(page()), "en", "a") for i in range(60)]
+    for i in range(100, 150):
+        copy = [list(line) for line in first]
+        for _ in range(3):
+            rng.choice(copy)[rng.randrange(12)] = word()
+        rows.append((i, text(copy), "en", "a"))
+    out = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out == {i: t.removeprefix("Menu\n") for i, t, *_ in rows}
+
+
 def test_mixture(spark, root, odd, empty):
     data = f"{root}/sf0.01"
     out = jobs.document_mix(spark, data).join(spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "source"), "doc_id").collect()
