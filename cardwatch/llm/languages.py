@@ -4,7 +4,7 @@ A text becomes a vector of character 1-, 2- and 3-gram frequencies over its
 letters, hashed to a fixed width, weighted by inverse document frequency and
 scaled to length one.  Each language's sampled vectors are clustered on the
 sphere, and a text gets the language of the centroid with the largest cosine.
-A text farther from every centroid than training texts are is rejected.
+A text much less similar to it than that language's texts of like length is rejected.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +26,28 @@ WIDTH = 4096
 TEXTS_AT_ONCE = 256
 BYTES_AT_ONCE = 1 << 20
 
+LENGTHS = [16, 32, 64, 128, 256, 512]
+"""Letters at which the next length class starts: the fewer letters, the less similar a text is to its language."""
+BEGINNINGS = [14, 28, 56, 112, 224, 448]
+"""Characters of a text's beginnings that stand for short texts of its language, one inside each class but the last."""
+LOW = 0.01
+SURE = 128
+"""Letters from which distance counts in full; a shorter text may lie far off by its choice of words alone."""
+
 UNKNOWN = "und"
 
 
 class LanguageModel(NamedTuple):
-    """Centroids (one row each) with their languages, and the weight of each dimension."""
+    """Centroids (one row each) with their languages, and the weight of each dimension.
+
+    ``usual`` has for each centroid and length class the similarity that all
+    but ``LOW`` of the language's own texts reach.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    farthest: float
+    usual: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -110,6 +123,30 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return unit_rows(np.sqrt(counts) * weights)
 
 
+def _vectors(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and numbers of letters of the texts that have letters."""
+    parts = [(_weighted(c[l > 0], weights), l[l > 0]) for _, c, l in gram_counts(texts)]
+    return np.concatenate([np.zeros((0, WIDTH)), *(v for v, _ in parts)]), np.concatenate([np.zeros(0, int), *(l for _, l in parts)])
+
+
+def usual_similarity(texts: pa.Array, weights: np.ndarray, clusters: int) -> np.ndarray:
+    """Per length class, what all but ``LOW`` of one half of the texts reach with centroids of the other half.
+
+    A class without texts takes the value of the next shorter one, and 0 if there is none.
+    """
+    learned, _ = _vectors(texts.take(pa.array(np.arange(0, len(texts), 2))), weights)
+    others = texts.take(pa.array(np.arange(1, len(texts), 2)))
+    usual = np.zeros(len(LENGTHS) + 1)
+    if len(learned):
+        known = cluster(learned, clusters)
+        parts = [_vectors(t, weights) for t in (others, *(pc.utf8_slice_codeunits(others, 0, n) for n in BEGINNINGS))]
+        near = np.concatenate([(v @ known.T).max(axis=1) for v, _ in parts])
+        length = np.searchsorted(LENGTHS, np.concatenate([l for _, l in parts]), side="right")
+        for i in range(len(usual)):
+            usual[i] = np.quantile(near[length == i], LOW) if (length == i).any() else usual[max(i - 1, 0)]
+    return usual
+
+
 def fit_languages(labelled: DataFrame, per_language: int = 500, clusters: int = 4, seed: int = 1) -> LanguageModel:
     """Learn from columns text and lang; rows with a null lang or without letters teach nothing.
 
@@ -134,44 +171,47 @@ def fit_languages(labelled: DataFrame, per_language: int = 500, clusters: int =
     found = sample.groupBy("lang").applyInArrow(document_frequency, "n long, seen array<double>").collect()
     n = sum(r.n for r in found)
     if not n:
-        return LanguageModel([], np.zeros((0, WIDTH)), np.ones(WIDTH), 1.0)
+        return LanguageModel([], np.zeros((0, WIDTH)), np.ones(WIDTH), np.zeros((0, len(LENGTHS) + 1)))
     weights = np.log((1 + n) / (1 + np.sum([r.seen for r in found], axis=0))) + 1
 
     def centroids(group: pa.Table) -> pa.Table:
-        rows = [_weighted(c[l > 0], weights) for chunk in group["text"].chunks for _, c, l in gram_counts(chunk)]
-        vectors = np.concatenate(rows)
+        texts = group["text"].combine_chunks()
+        vectors, _ = _vectors(texts, weights)
         if not len(vectors):
-            return pa.table({"lang": pa.array([], pa.string()), "centroid": pa.array([], pa.list_(pa.float64())), "far": pa.array([], pa.float64())})
+            return pa.table({"lang": pa.array([], pa.string()), "centroid": pa.array([], pa.list_(pa.float64())), "usual": pa.array([], pa.list_(pa.float64()))})
         found = cluster(vectors, clusters)
-        far = 1 - float((vectors @ found.T).max(axis=1).min())
-        return pa.table({"lang": [group["lang"][0].as_py()] * len(found), "centroid": found.tolist(), "far": [far] * len(found)})
+        usual = usual_similarity(texts, weights, clusters).tolist()
+        return pa.table({"lang": [group["lang"][0].as_py()] * len(found), "centroid": found.tolist(), "usual": [usual] * len(found)})
 
-    rows = sorted(sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid array<double>, far double").collect())
-    return LanguageModel([r.lang for r in rows], np.array([r.centroid for r in rows]), weights, max(r.far for r in rows))
+    rows = sorted(sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid array<double>, usual array<double>").collect())
+    return LanguageModel([r.lang for r in rows], np.array([r.centroid for r in rows]), weights, np.array([r.usual for r in rows]))
 
 
-def language_of(text: Column, model: LanguageModel, slack: float = 0.7) -> Column:
+def language_of(text: Column, model: LanguageModel, share: float = 0.7) -> Column:
     """Struct column for ``text``: language, similarity (0 to 1), accepted.
 
     ``language`` is ``und`` with similarity 0 if the text is null or has no
-    letter.  ``accepted`` is false for those, and for texts whose cosine
-    distance from every centroid goes beyond the farthest training text by more
-    than ``slack`` of the way to 1.  Equal similarities go to the language that
-    sorts first.
+    letter.  ``accepted`` is false for those, and for texts whose
+    similarity is below ``share`` of what is usual for the language's texts of
+    like length; texts of fewer than ``SURE`` letters need less, in proportion.
+    Equal similarities go to the language that sorts first.
     """
-    limit = model.farthest + (1 - model.farthest) * slack
     kind = pa.struct([("language", pa.string()), ("similarity", pa.float64()), ("accepted", pa.bool_())])
 
     def classify(texts: pa.Array) -> pa.Array:
-        names, best = [], []
+        names, best, enough = [], [], []
         for _, counts, letters in gram_counts(texts):
             near = _weighted(counts, model.weights) @ model.centroids.T if model.languages else np.zeros((len(counts), 1))
             at = near.argmax(axis=1)
             known = (letters > 0) & bool(model.languages)
             names += [model.languages[i] if ok else UNKNOWN for i, ok in zip(at, known)]
             best.append(np.where(known, np.clip(near.max(axis=1), 0, 1), 0))
+            if model.languages:
+                usual = model.usual[at, np.searchsorted(LENGTHS, letters, side="right")]
+                known &= best[-1] >= share * usual * np.minimum(letters / SURE, 1)
+            enough.append(known)
         score = np.concatenate(best) if best else np.zeros(0)
-        accepted = (np.array(names, dtype=object) != UNKNOWN) & (1 - score <= limit) if names else np.zeros(0, bool)
+        accepted = np.concatenate(enough) if enough else np.zeros(0, bool)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(accepted, pa.bool_())], fields=list(kind))
 
     return F.arrow_udf(classify, "language string, similarity double, accepted boolean")(text)

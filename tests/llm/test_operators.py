@@ -65,6 +65,16 @@ def test_languages_of_held_out_texts(spark, root, odd, empty):
     assert empty.select(language_of(F.col("text"), fit_languages(empty))).collect() == []
 
 
+def test_texts_in_an_unseen_language_are_rejected(spark, root):
+    docs = spark.read.parquet(f"{root}/sf0.1/documents.parquet").select("text", "lang").where("char_length(text) > 600")
+    model = fit_languages(docs.where("lang <> 'de' and crc32(text) % 2 = 0"))
+    unseen = docs.where("lang = 'de' or crc32(text) % 2 = 1").select((F.col("lang") == "de").alias("unseen"), language_of(F.col("text"), model).alias("l"))
+    rejected = {r.unseen: r.share for r in unseen.groupBy("unseen").agg(F.avg(F.expr("double(not l.accepted)")).alias("share")).collect()}
+    assert rejected[True] > 0.98 and rejected[False] < 0.005
+    short = ["The weather was nice this morning.", "Nous avons mangé dans le jardin.", "La casa está cerca de la playa.", "Thank you very much"]
+    assert all(r.l.accepted for r in spark.createDataFrame([(t,) for t in short], "text string").select(language_of(F.col("text"), model).alias("l")).collect())
+
+
 def expected_exact(rows):
     groups: dict = {}
     for i, t in rows:
