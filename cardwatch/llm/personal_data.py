@@ -24,9 +24,21 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL_REST = re.compile(r"[^\s<>\"'`{}|\\^]*[^\s<>\"'`{}|\\^.,;:!?)\]]")
-_IBAN = re.compile(r"[ :#=.-]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[ :#=.-]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"[ :#=.-]{0,4}(?:(?:no|nr|number)[ :#=.-]{0,4})?([0-9](?:[ -]?[0-9]){5,17})(?![0-9])", re.I)
 
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 SCHEMES = ["http://", "https://", "ftp://"]
 CUES = ["iban", "account", "acct"]
 
@@ -56,6 +68,17 @@ def passes_mod97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def _iban(text: str, at: int) -> tuple[int, int] | None:
+    # Capitals and digits after the number look like more of it: the country tells its length, else the longest valid one counts.
+    if m := _IBAN.match(text, at):
+        start = m.start(1)
+        for end in reversed([e.start() for e in _WORD_END.finditer(text, start, m.end() + 1) if e.start() <= m.end()]):
+            iban = text[start:end].replace(" ", "")
+            if len(iban) >= 15 and len(iban) == _IBAN_LENGTHS.get(iban[:2], len(iban)) and passes_mod97(iban):
+                return start, end
+    return None
+
+
 def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by kind in the order of KINDS, then by start.
 
@@ -92,8 +115,8 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
             if start >= free["url"] and (m := _URL_REST.match(text, at + 1)):
                 take("url", start, m.end(), True)
         elif at >= free["account"]:
-            if (m := _IBAN.match(text, at + 1)) and passes_mod97(m[1].replace(" ", "")):
-                take("account", m.start(1), m.end(1), True)
+            if span := _iban(text, at + 1):
+                take("account", *span, True)
             elif m := _ACCOUNT.match(text, at + 1):
                 take("account", m.start(1), m.end(1), True)
     return [(kind, *span) for kind in KINDS for span in found[kind]]

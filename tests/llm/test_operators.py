@@ -150,6 +150,11 @@ def test_personal_data(spark, odd):
     assert [(k, text[a:b]) for k, a, b in find_personal_data(text)] == [
         ("url", "https://a.example/x?y=1"), ("account", "GB82 WEST 1234 5698 7654 32"), ("account", "12345678"),
     ]
+    for iban in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"):
+        for after in ("", " BIC COBADEFFXXX", " 2024 EUR", " Bic", ".", " A B C D E F G H I J K L M"):
+            text = f"IBAN {iban}{after}"
+            assert [text[a:b] for k, a, b in find_personal_data(text) if k == "account"] == [iban], text
+    assert "account" not in [k for k, *_ in find_personal_data("IBAN DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX")]
     assert odd.select(F.size(personal_data(F.col("text"))).alias("n")).agg(F.sum("n")).first()[0] == 0
 
 
