@@ -21,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+NO_FILE_TOO_OLD = "36500d"
+"""By default a stream skips new files whose modification time is a week behind the newest file's."""
+
 
 def without_space(text: Column) -> Column:
     """The text without spaces, tabs, line feeds, vertical tabs, form feeds and carriage returns; null is empty."""
@@ -54,7 +57,7 @@ def distinct_texts(spark: SparkSession, path: str, state_dir: str, digest=sha256
     Columns: digest, best (length, id and place of the document that stays) and copies.
     """
     schema = spark.read.parquet(path).schema
-    source = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(f"{path}*")
+    source = spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=NO_FILE_TOO_OLD).parquet(f"{path}*")
     counts = _rows(source, digest).groupBy("digest").agg(F.max(_preference()).alias("best"), F.count("*").alias("copies"))
     before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
     for key, value in STATE_SETTINGS.items():

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import os
 import random
 import re
+import shutil
 import zlib
 from collections import Counter
 
@@ -103,6 +105,12 @@ def test_exact_duplicates_continue_from_their_state(spark, scratch):
         spark.createDataFrame([(i, "same text"), (10 + i, f"text {i}")], "doc_id long, text string").write.mode("append").parquet(path)
         out = exact_duplicates(spark, path, f"{scratch}/state").where("doc_id = 0").first()
         assert (out.keep_id, out.group_size) == (0, i + 1)
+    # A file that was copied with its old times is as new to the state as any other.
+    spark.createDataFrame([(2, "same text"), (12, "text 2")], "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/old")
+    (old,) = glob.glob(f"{scratch}/old/*.parquet")
+    os.utime(shutil.copy(old, path), (1e9, 1e9))
+    out = {r.doc_id: r.group_size for r in exact_duplicates(spark, path, f"{scratch}/state").collect()}
+    assert out == {0: 3, 1: 3, 2: 3, 10: 1, 11: 1, 12: 1}
 
 
 def test_language_model_counts(spark, odd, empty):
