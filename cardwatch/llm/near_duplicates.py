@@ -25,6 +25,7 @@ MISS = 1e-4
 """Largest accepted chance that a pair exactly at the threshold shares no band."""
 
 TEXTS_AT_ONCE = 128
+SHINGLES_AT_ONCE = 1 << 16
 BLOCK_SHINGLES = 2_000_000
 """Shingles of one family compared in one task; larger families are compared block by block."""
 
@@ -51,8 +52,19 @@ def distinct_shingles(words: Words, width: int) -> Iterator[tuple[int, np.ndarra
 
 
 def signatures(text: np.ndarray, elements: np.ndarray, n_texts: int, slots: int = SLOTS) -> np.ndarray:
-    """SuperMinHash signatures, one row of ``slots`` values per text; ``text`` must be sorted."""
+    """SuperMinHash signatures, one row of ``slots`` values per text; ``text`` must be sorted.
+
+    Shingles are ranked ``SHINGLES_AT_ONCE`` at a time, so a very long text needs no more memory than others.
+    """
     out = np.full(n_texts * slots, np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(text), SHINGLES_AT_ONCE):
+        some = slice(at, at + SHINGLES_AT_ONCE)
+        _rank(out, text[some], elements[some], slots)
+    return out.reshape(n_texts, slots)
+
+
+def _rank(out: np.ndarray, text: np.ndarray, elements: np.ndarray, slots: int) -> None:
+    """Lower each text's slots in ``out`` to the values that some of its shingles give them."""
     order = np.broadcast_to(np.arange(slots, dtype=np.min_scalar_type(slots - 1)), (len(text), slots)).copy()
     every = np.arange(len(text))
     for j in range(slots):
@@ -62,14 +74,14 @@ def signatures(text: np.ndarray, elements: np.ndarray, n_texts: int, slots: int
         order[every, pick] = order[:, j]
         value = np.uint64(j << 32) | (draw & np.uint64(0xFFFFFFFF))
         np.minimum.at(out, text * slots + slot, value)
-        open_texts = out.reshape(n_texts, slots).max(axis=1) >= np.uint64((j + 1) << 32)
-        going = open_texts[text]
+        first, last = int(text[0]), int(text[-1]) + 1
+        highest = out[first * slots : last * slots].reshape(-1, slots).max(axis=1)
+        going = (highest >= np.uint64((j + 1) << 32))[text - first]
         if not going.any():
             break
         if not going.all():
             text, elements, order = text[going], elements[going], order[going]
             every = np.arange(len(text))
-    return out.reshape(n_texts, slots)
 
 
 def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from collections.abc import Iterator
 from math import inf
 from typing import NamedTuple
@@ -34,9 +35,13 @@ UNITS = [
 
 Pieces of spaces alone may hold several of them.
 """
-REMEMBERED = 250_000
-"""Words whose ids a worker keeps before it starts over."""
+REMEMBERED = 200_000
+"""About as many words have their ids kept by a worker; those not used for longest are forgotten."""
 TEXTS_AT_ONCE = 2000
+SHORT = 24
+"""Words up to this many characters are searched side by side; longer ones one by one, with a moving window."""
+WORDS_AT_ONCE = 20_000
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary(NamedTuple):
@@ -68,6 +73,89 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     return Vocabulary(ids, ranks, surface, byte_ids)
 
 
+class PieceTable:
+    """The same search for many short words at once: position by position, over columns of characters."""
+
+    def __init__(self, pieces: list[str], follows: Callable[[str, str], bool]):
+        self.pieces, self.follows = pieces, follows
+        self.length = np.array([len(p) for p in pieces], np.int64)
+        self.longest = min(int(self.length.max(initial=1)), SHORT)
+        self.power = np.multiply.accumulate(np.array([1] + [_MIX] * self.longest, np.uint64))
+        hashes = np.zeros(len(pieces), np.uint64)
+        for size in range(1, self.longest + 1):
+            at = np.flatnonzero(self.length == size)
+            if len(at):
+                hashes[at] = self.prefixes([pieces[i] for i in at], size)[size]
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.some = np.zeros(1 << 20, bool)  # tells most strings that are no piece at one look
+        self.some[hashes * _MIX >> np.uint64(44)] = True
+        # What is known of pairs of neighbours: the pair and, in the last bit, whether they fit.
+        self.pairs = np.full(1 << 20, np.iinfo(np.uint64).max, np.uint64)
+
+    @staticmethod
+    def prefixes(words: list[str], width: int) -> np.ndarray:
+        """Hashes of all prefixes, one row per length."""
+        letters = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width)
+        out = np.zeros((width + 1, len(words)), np.uint64)
+        for i in range(width):
+            out[i + 1] = out[i] * _MIX + letters[:, i] + np.uint64(1)
+        return out
+
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each right piece may follow its left one; -1 on the left is the start of the word."""
+        pair = (left + 1).astype(np.uint64) << np.uint64(32) | right.astype(np.uint64) << np.uint64(1)
+        slot = pair * _MIX >> np.uint64(44)
+        known = self.pairs[slot]
+        new = np.flatnonzero(known >> np.uint64(1) != pair >> np.uint64(1))
+        if len(new):
+            found, place = np.unique(pair[new], return_inverse=True)
+            names = self.pieces
+            fits = [
+                self.follows(names[(p >> 32) - 1] if p >> 32 else "", names[(p & 0xFFFFFFFF) >> 1]) for p in found.tolist()
+            ]
+            known[new] = pair[new] | np.array(fits, np.uint64)[place]
+            self.pairs[slot[new]] = known[new]
+        return (known & np.uint64(1)).astype(bool)
+
+    def search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all words in a row, and how many each has; ``words`` must go from long to short.
+
+        A word with a character that no piece holds has none.
+        """
+        size = np.array([len(w) for w in words])
+        width = int(size[0])
+        prefix = self.prefixes(words, width)
+        last = np.full((width + 1, len(words)), -1, np.int64)  # the piece that ends each prefix
+        spelled = np.zeros(len(words), bool)
+        for end in range(1, width + 1):
+            open_words = np.arange(np.searchsorted(-size, -end, side="right"))
+            for more in range(min(end, self.longest), 0, -1):
+                key = prefix[end, open_words] - prefix[end - more, open_words] * self.power[more]
+                maybe = np.flatnonzero(self.some[key * _MIX >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.hashes, key[maybe]), len(self.hashes) - 1)
+                hit = self.hashes[at] == key[maybe]
+                maybe, piece = maybe[hit], self.order[at[hit]]
+                word = open_words[maybe]
+                fits = self.fit(last[end - more, word], piece)
+                last[end, word[fits]] = piece[fits]
+                open_words = np.delete(open_words, maybe[fits])
+                if not len(open_words):
+                    break
+            spelled[open_words] = True
+        # Walk back from the ends; the last piece of a word goes to the last column.
+        out = np.full((len(words), width), -1, np.int64)
+        going, at = np.flatnonzero(~spelled), size[~spelled]
+        column = width
+        while len(going):
+            column -= 1
+            piece = last[at, going]
+            out[going, column] = piece
+            at = at - self.length[piece]
+            going, at = going[at > 0], at[at > 0]
+        return out[out >= 0], (out >= 0).sum(axis=1)
+
+
 class Encoder:
     """Encodes and decodes texts with one vocabulary; answers for frequent words are remembered."""
 
@@ -80,8 +168,10 @@ class Encoder:
         for piece in vocabulary.ids:
             self.pieces.add_word(piece, (len(piece) - 1, piece, {}))
         self.pieces.make_automaton()
+        self.table = PieceTable(list(vocabulary.ids), self.follows)
         self.grown: dict[str, tuple[list, list] | None] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.unit = re.compile(next(pattern for pattern, joined in UNITS if not any(re.search(joined, p) for p in vocabulary.ids)))
 
     def growth(self, piece: str) -> tuple[list, list] | None:
@@ -126,11 +216,12 @@ class Encoder:
                 j += 1
         return True
 
-    def search(self, text: str) -> Iterator[str]:
-        """Yield the pieces of ``text``, each as soon as no later character can change it."""
-        longest = self.longest
+    def search(self, text: str) -> list[str]:
+        """The pieces of ``text``; each is settled as soon as no later character can change it."""
+        longest, window = self.longest, 4 * self.longest
         last = [""]  # last[i]: the piece that ends the prefix up to done + i
-        done = 0  # where the pieces given out end
+        found: list[str] = []
+        done = 0  # where the settled pieces end
         next_end = 0
         for end, (more, piece, fits) in self.pieces.iter(text):
             if end < next_end:
@@ -146,7 +237,7 @@ class Encoder:
                 continue
             last.append(piece)
             next_end += 1
-            if len(last) > 4 * longest:
+            if next_end - done > window:
                 # Later pieces start within the window, so what all its paths share is settled.
                 paths = {next_end - i for i in range(longest)}
                 while len(paths) > 1:
@@ -155,11 +246,11 @@ class Encoder:
                     paths.add(at - len(last[at - done]))
                 settled = paths.pop()
                 if settled > done:
-                    yield from self.trace(last, settled - done)
+                    found += self.trace(last, settled - done)
                     del last[: settled - done]
                     done = settled
         last += text[next_end:]
-        yield from self.trace(last, len(last) - 1)
+        return found + self.trace(last, len(last) - 1)
 
     @staticmethod
     def trace(last: list[str], end: int) -> list[str]:
@@ -170,9 +261,36 @@ class Encoder:
         return out[::-1]
 
     def learn(self, words: set[str]) -> None:
-        """Find and remember the ids of some words."""
-        for word in words:
-            self.words[word] = b"".join([self.packed.get(piece) or self.spelled(piece) for piece in self.search(word)])
+        """Remember the ids of some words: those known from before come along, the others are searched for."""
+        if len(self.words) >= REMEMBERED // 2:
+            self.words, self.older = {}, self.words
+        known, older, packed = self.words, self.older, self.packed
+        short = []
+        for word in words.difference(known):
+            ids = older.get(word)
+            if ids is not None:
+                known[word] = ids
+            elif len(word) <= SHORT and "\0" not in word:
+                short.append(word)
+            else:
+                known[word] = self.searched(word)
+        short.sort(key=len, reverse=True)
+        ids = np.array(list(self.v.ids.values()), np.int32)
+        for at in range(0, len(short), WORDS_AT_ONCE):
+            some = short[at : at + WORDS_AT_ONCE]
+            pieces, counts = self.table.search(some)
+            data, ends = ids[pieces].tobytes(), np.cumsum(4 * counts).tolist()
+            begin = 0
+            for word, end in zip(some, ends):
+                known[word] = data[begin:end] if end > begin else self.searched(word)
+                begin = end
+
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self.words, self.older = {}, {}
+
+    def searched(self, word: str) -> bytes:
+        return b"".join([self.packed.get(piece) or self.spelled(piece) for piece in self.search(word)])
 
     def spelled(self, character: str) -> bytes:
         return array("i", [self.v.byte_ids[b] for b in character.encode()]).tobytes()
@@ -180,9 +298,7 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as 32-bit integers; none for null and for an empty text."""
         split = [self.unit.findall(GAP + t.replace(" ", GAP)) if t else [] for t in texts]
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        self.learn(set().union(*split).difference(self.words))
+        self.learn(set().union(*split))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -193,7 +309,7 @@ _encoders: dict[int, Encoder] = {}
 
 
 def _encoder(key: int, vocabulary: Vocabulary) -> Encoder:
-    # One per worker process, so that what it remembers serves all batches.
+    # One per worker process: what it knows of pairs of pieces serves later tasks too.
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = Encoder(vocabulary)
@@ -204,11 +320,15 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
     """Piece ids of each whole text as array<int>; null and empty texts have none."""
     key = hash(tuple(vocabulary.ids))
 
-    def run(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(key, vocabulary)
-        found = [ids for at in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        try:
+            for texts in batches:
+                found = [ids for at in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
+                offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        finally:
+            encoder.forget()  # the worker may go on with other work, which needs the memory
 
     return F.arrow_udf(run, "array<int>")(text)
 
