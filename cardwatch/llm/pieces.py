@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from collections.abc import Iterator
 from math import inf
 from typing import NamedTuple
@@ -35,9 +35,9 @@ UNITS = [
 
 Pieces of spaces alone may hold several of them.
 """
-REMEMBERED = 200_000
-"""About as many words have their ids kept by a worker; those not used for longest are forgotten."""
-TEXTS_AT_ONCE = 2000
+REMEMBERED = 50_000
+"""From so many words on, a worker forgets those that it hasn't used since the last time."""
+TEXTS_AT_ONCE = 1000
 SHORT = 24
 """Words up to this many characters are searched side by side; longer ones one by one, with a moving window."""
 WORDS_AT_ONCE = 20_000
@@ -262,8 +262,6 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Remember the ids of some words: those known from before come along, the others are searched for."""
-        if len(self.words) >= REMEMBERED // 2:
-            self.words, self.older = {}, self.words
         known, older, packed = self.words, self.older, self.packed
         short = []
         for word in words.difference(known):
@@ -285,10 +283,6 @@ class Encoder:
                 known[word] = data[begin:end] if end > begin else self.searched(word)
                 begin = end
 
-    def forget(self) -> None:
-        """Drop the remembered words."""
-        self.words, self.older = {}, {}
-
     def searched(self, word: str) -> bytes:
         return b"".join([self.packed.get(piece) or self.spelled(piece) for piece in self.search(word)])
 
@@ -299,7 +293,10 @@ class Encoder:
         """Ids of each text as 32-bit integers; none for null and for an empty text."""
         split = [self.unit.findall(GAP + t.replace(" ", GAP)) if t else [] for t in texts]
         self.learn(set().union(*split))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        found = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        if len(self.words) >= REMEMBERED:
+            self.words, self.older = {}, self.words
+        return found
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.v.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -320,15 +317,11 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
     """Piece ids of each whole text as array<int>; null and empty texts have none."""
     key = hash(tuple(vocabulary.ids))
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(texts: pa.Array) -> pa.Array:
         encoder = _encoder(key, vocabulary)
-        try:
-            for texts in batches:
-                found = [ids for at in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
-                offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
-        finally:
-            encoder.forget()  # the worker may go on with other work, which needs the memory
+        found = [ids for at in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
+        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return F.arrow_udf(run, "array<int>")(text)
 
