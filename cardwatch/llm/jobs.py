@@ -15,12 +15,17 @@ from cardwatch.llm.mixing import mix_sources
 from cardwatch.llm.near_duplicates import near_duplicate_groups
 from cardwatch.llm.personal_data import personal_data
 from cardwatch.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
+from cardwatch.llm.quality import score_quality
+from cardwatch.llm.ranked_search import build_index, search
 from cardwatch.llm.tables import documents
 from cardwatch.llm.token_files import token_file_index, write_token_files
 from cardwatch.llm.vector_search import top_k
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import read_table
 
+GOOD = 0.3
+"""Quality score from which a document counts as good."""
+
 
 def held_out(doc_id: str, parts: int, part: int) -> Column:
     """True for the rows that no model may learn from: one part of a split by the id's checksum."""
@@ -102,3 +107,15 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs).select(
         "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the weight of the words they share."""
+    return search(build_index(documents(spark, data_dir)), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every whole text for quality, learning from the labels of the four fifths that aren't held out."""
+    docs = documents(spark, data_dir).withColumn("learn", ~held_out("doc_id", 5, 0))
+    scored = score_quality(docs, read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
