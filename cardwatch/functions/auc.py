@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,3 +148,30 @@ def binned_auc(
     keyed = keyed.withColumn("_b", _block("_s", center, scale, bins - 1))
     counts = keyed.groupBy(*g, "_b").agg(F.sum("_y").alias("_p"), F.sum(F.lit(1.0) - F.col("_y")).alias("_n"))
     return auc_from_bins(counts, "_b", by=g)
+
+
+def auc_interval(df: DataFrame, score: str, label: str, share: float = 0.95, resamples: int = 4000, seed: int = 1) -> tuple[float, float] | None:
+    """The middle ``share`` of the ROC AUC over random resamples of the rows; None if a class is absent.
+
+    Drawing rows with replacement gives each a random number of copies, close to a
+    Poisson number.  The copies of all rows with like scores are then a Poisson number
+    too, so rows are counted by score in one pass and only the counts are
+    resampled.  ``score`` must lie in [0, 1]; steps of 1/8192 bound the counts.
+    """
+    y = F.col(label).cast("double")
+    step = F.floor(F.col(score) * 8192).alias("step")
+    counts = df.where(F.col(score).between(0, 1) & y.isin(0.0, 1.0)).groupBy(step).agg(F.count_if(y == 1.0), F.count_if(y == 0.0))
+    table = np.array(sorted(map(tuple, counts.collect())), np.int64).reshape(-1, 3)
+    ones, zeros = table[:, 1], table[:, 2]
+    if not ones.sum() or not zeros.sum():
+        return None
+
+    def area(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+        won = ones * (np.cumsum(zeros, axis=-1) - zeros / 2)
+        with np.errstate(invalid="ignore"):
+            return won.sum(axis=-1) / (ones.sum(axis=-1) * zeros.sum(axis=-1).astype(float))
+
+    rng = np.random.default_rng(seed)
+    drawn = [area(rng.poisson(ones, (100, len(ones))), rng.poisson(zeros, (100, len(zeros)))) for _ in range(resamples // 100)]
+    low, high = np.nanquantile(np.concatenate(drawn), [(1 - share) / 2, (1 + share) / 2])
+    return float(low), float(high)

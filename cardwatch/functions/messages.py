@@ -16,11 +16,8 @@ from pyspark.sql import types as T
 from cardwatch.functions.features import usable_features
 from cardwatch.schema import FEATURES, TRANSACTION_FIELDS
 
-_BAD = "_unparsed"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "false"}
-
-
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Strict JSON: a bare NaN or single quotes make the whole text invalid.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_transactions(
@@ -38,39 +35,71 @@ def decode_transactions(
 
     A value counts as an object when, put between brackets, it reads as strict
     JSON with exactly one element, an object; so two objects back to back or
-    text after the end give nulls.  An infinite field that came from a quoted
-    string is nulled too: only JSON numbers (too large: infinity) and the
-    text "NaN" give numbers.  ``fields`` limits the parse to the fields a
+    text after the end give nulls.  The parser takes numbers only (too large:
+    infinity).  Where the text "NaN" occurs, the members are read as text
+    too, since it stands for a number.  ``fields`` limits the parse to the fields a
     job needs (the object test does not depend on them).
     """
     fields = list(fields)
-    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in fields] + [T.StructField(_BAD, T.StringType())])
+    schema = T.ArrayType(T.StructType([T.StructField(c, T.DoubleType()) for c in fields]))
     text = F.col(value_col).cast("string")
-    parsed = F.from_json(text, schema, _PARSE_OPTIONS)
-    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT_OPTIONS)
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    may_hold_nan = text.contains("NaN") | text.contains("\\u")
     flat = records.select(
         *keep,
         F.col(value_col).isNull().alias("value_is_null"),
         F.inline(
             F.array(
                 F.struct(
-                    parsed.alias("_p"),
-                    members.alias("_members"),
+                    F.from_json(listed, schema, _STRICT).alias("_parsed"),
+                    F.when(may_hold_nan, F.from_json(listed, "array<map<string,string>>", _STRICT)).alias("_members"),
                 )
             )
         ),
     )
-    whole = F.when(F.size("_members") == 1, F.get("_members", F.lit(0)))
-    flat = flat.withColumn("_object", whole).withColumn("is_object", F.col("_object").isNotNull())
-    inf = F.lit(float("inf"))
+    flat = flat.withColumn("_object", F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0))))
 
     def field(c: str):
-        v = F.col(f"_p.{c}")
-        # As text, a number too large reads "Infinity" with the quotes, a string without.
-        from_string = (F.abs(v) == inf) & ~F.col("_object")[c].startswith('"')
-        return F.when(F.col("is_object") & ~from_string, v).alias(c)
+        is_nan = F.get("_members", F.lit(0))[c] == "NaN"
+        return F.when(F.col("_object").isNotNull() & is_nan, F.lit(float("nan"))).otherwise(F.col("_object")[c]).alias(c)
+
+    return flat.select(*keep, "value_is_null", F.col("_object").isNotNull().alias("is_object"), *map(field, fields))
+
 
-    return flat.select(*keep, "value_is_null", "is_object", *[field(c) for c in fields])
+_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def repair_transactions(records: DataFrame, keep: list[str] | tuple = ("partition", "offset"), value_col: str = "value") -> DataFrame:
+    """Parse values whose faults are only in how their fields were written.
+
+    As ``decode_transactions``, but a leading byte-order mark is left out, names
+    match in any letter case, and text that holds a number counts as that number,
+    with or without spaces around it.  Of several names for one field, the exactly
+    written one counts.
+    """
+    text = F.regexp_replace(F.col(value_col).cast("string"), "^\ufeff", "")
+    members = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
+    names = F.array(*map(F.lit, TRANSACTION_FIELDS))
+
+    def number(entries: Column, name: Column) -> Column:
+        named = F.filter(entries, lambda e: F.translate(e["key"], _CAPITALS, _SMALL) == F.lower(name))
+        exact = F.filter(named, lambda e: e["key"] == name)
+        value = F.when(F.size(exact) > 0, F.try_element_at(exact, F.lit(-1))).otherwise(F.get(named, F.lit(0)))["value"]
+        trimmed = F.btrim(value, F.lit(" "))
+        return (
+            F.when(value == "NaN", float("nan"))
+            # A number that is too large reads so, with the quotes; a string comes without them.
+            .when(value == '"Infinity"', float("inf"))
+            .when(value == '"-Infinity"', float("-inf"))
+            .when(trimmed.rlike(_JSON_NUMBER), trimmed.try_cast("double"))
+        )
+
+    # Inside the generator, the text is parsed once however many fields are used later.
+    found = F.transform(members, lambda m: F.transform(names, lambda name: number(F.map_entries(m), name)))
+    flat = records.select(*keep, F.inline(F.array(F.struct(found.alias("_found")))))
+    whole = F.when(F.size("_found") == 1, F.get("_found", F.lit(0)))
+    return flat.select(*keep, *(F.get(whole, F.lit(i)).alias(c) for i, c in enumerate(TRANSACTION_FIELDS)))
 
 
 def record_outcome() -> Column:

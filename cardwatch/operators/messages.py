@@ -41,19 +41,26 @@ def outcome_counts(decoded: DataFrame) -> DataFrame:
     return counts.unpivot([], OUTCOMES, "outcome", "records").select("outcome", F.col("records").cast("long"))
 
 
-def quarantine(records: DataFrame) -> DataFrame:
-    """Every distinct record that cannot be scored or stored, with the reason and its text.
+def rejected_records(records: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+    """Every distinct record that cannot be scored or stored: its id, ``keep``, the reason and the raw value.
 
     Outcomes are decided where the rows are read; only the rejected rows
     (a small share) are de-duplicated, so the raw payloads of good records
-    never cross a shuffle.  The text is the value decoded as UTF-8 with
-    invalid bytes replaced by U+FFFD (``make_valid_utf8``); a byte-order
-    mark is kept.
+    never cross a shuffle.
     """
-    decoded = decode_transactions(records.select(*RECORD_ID, "value"), keep=[*RECORD_ID, "value"])
+    columns = [*RECORD_ID, *keep, "value"]
+    decoded = decode_transactions(records.select(*columns), keep=columns)
     bad = decoded.withColumn("reason", record_outcome()).where(F.col("reason") != F.lit("scorable"))
-    bad = distinct_records(bad.select(*RECORD_ID, "reason", "value"))
-    return bad.select(
+    return distinct_records(bad.select(*RECORD_ID, *keep, "reason", "value"))
+
+
+def quarantine(rejected: DataFrame) -> DataFrame:
+    """Rejected records as they are set aside: where they are, the reason and the text.
+
+    The text is the value decoded as UTF-8 with invalid bytes replaced by
+    U+FFFD (``make_valid_utf8``); a byte-order mark is kept.
+    """
+    return rejected.select(
         "partition",
         "offset",
         "reason",
@@ -131,6 +138,7 @@ __all__ = [
     "RECORD_ID",
     "decoded_records",
     "outcome_counts",
+    "rejected_records",
     "quarantine",
     "producer_retries",
     "top_keys",

@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def training_rows(df: DataFrame, features: list[str], label: str = "Class") -> D
 
 
 def fit_model(history: DataFrame, label: str = "Class", prefix: str = "V", weights=(0.7, 0.3), seed: int = 1, **forest) -> FittedModel:
-    """Select features, keep trainable rows, split them 70/30 with ``seed`` and fit the forest.
+    """Split all rows 70/30 with ``seed``, leave the unusable ones out of both sides, and fit the forest.
 
     The split is cached for the passes that follow (sizes, fit, test
     scoring); the sizes and the class check come from one aggregate.
@@ -67,8 +68,7 @@ def fit_model(history: DataFrame, label: str = "Class", prefix: str = "V", weigh
     probability vector and no fraud probability.
     """
     features = feature_columns(history, prefix)
-    rows = training_rows(history, features, label).select(*history.columns)
-    split = train_test_split(rows, weights, seed).persist()
+    split = training_rows(train_test_split(history, weights, seed), features, label).persist()
     is_train = F.col("is_train")
     stats = split.agg(
         F.count_if(is_train).alias("train"),
@@ -113,6 +113,28 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) ->
     )
 
 
+def fit_calibration(scored: DataFrame, label: str = "Class") -> IsotonicRegressionModel | None:
+    """How often each fraud probability was right: the non-decreasing function that fits ``scored`` best.
+
+    None without a labelled row.  Rows of equal probability are counted together first.
+    """
+    rows = scored.where(F.col(label).isin(0, 1)).groupBy("fraud_probability")
+    points = rows.agg(F.avg(F.col(label).cast("double")).alias("label"), F.count("*").cast("double").alias("weight")).persist()
+    try:
+        if points.isEmpty():
+            return None
+        return IsotonicRegression(featuresCol="fraud_probability", labelCol="label", weightCol="weight").fit(points)
+    finally:
+        points.unpersist()
+
+
+def calibrated(scored: DataFrame, calibration: IsotonicRegressionModel | None) -> DataFrame:
+    """Add ``calibrated_probability``; null without a calibration."""
+    if calibration is None:
+        return scored.withColumn("calibrated_probability", F.lit(None).cast("double"))
+    return calibration.setFeaturesCol("fraud_probability").setPredictionCol("calibrated_probability").transform(scored)
+
+
 def evaluate(scored: DataFrame, label: str = "Class") -> DataFrame:
     """One row: rows, positives, exact AUC of ``fraud_probability`` and the confusion counts.
 

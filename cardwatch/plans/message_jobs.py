@@ -92,7 +92,7 @@ FROM out WHERE outcome <> 'scorable'"""
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Set aside every record that cannot be scored or stored, with the reason, as a table."""
-    bad = M.quarantine(_records(spark, data_dir))
+    bad = M.quarantine(M.rejected_records(_records(spark, data_dir)))
     out = out or run_dir(spark, "quarantine_bad_messages") + "/quarantine"
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

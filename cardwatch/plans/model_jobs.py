@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.bands import probability_band
 from cardwatch.functions.features import usable_features
-from cardwatch.functions.auc import exact_auc
+from cardwatch.functions.auc import auc_interval, exact_auc
+from cardwatch.functions.messages import repair_transactions
+from cardwatch.operators import messages as M
 from cardwatch.operators import model as Mo
 from cardwatch.operators.messages import decoded_records, has_usable_features
 from cardwatch.operators.reports import chronological, high_risk_flag
@@ -17,6 +19,7 @@ from cardwatch.operators.store import has_key, latest_per_key
 from cardwatch.schema import ALERT_FIELDS
 from cardwatch.session import default_model_path, run_dir
 from cardwatch.sources.tables import read_table
+from cardwatch.streaming.alert_store import RECORD_ORDER, AlertStore
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +126,36 @@ def evaluate_model_on_messages(spark: SparkSession, data_dir: str, model_path: s
     return Mo.evaluate(Mo.score(model, labelled, keep=["Class"]))
 
 
+def model_auc_interval(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The saved model's AUC on labelled topic records, with the range that chance alone would give it in 95 % of cases."""
+    model = saved_model(spark, data_dir, model_path)
+    labelled = _scorable_messages(spark, data_dir).where(F.col("Class").isin(0.0, 1.0))
+    scored = Mo.score(model, labelled, keep=["Class"]).persist()
+    try:
+        exact = exact_auc(scored, "fraud_probability", "Class").first()
+        low, high = auc_interval(scored, "fraud_probability", "Class") or (None, None)
+    finally:
+        scored.unpersist()
+    row = (exact.rows, exact.positives, exact.auc, low, high) if exact else (0, 0, None, None, None)
+    return spark.createDataFrame([row], "rows bigint, positives bigint, auc double, lower double, upper double")
+
+
+def calibrate_fraud_probability(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, calibration_path: str | None = None
+) -> DataFrame:
+    """Correct the fraud probability of topic records by how often the model was right on its hold-out rows.
+
+    The calibration is saved beside the model, for later scoring.
+    """
+    path = model_path or default_model_path(spark, data_dir)
+    model = saved_model(spark, data_dir, path)
+    calibration = Mo.fit_calibration(holdout_rows(spark, path))
+    if calibration is not None:
+        calibration.write().overwrite().save(calibration_path or f"{path}_calibration")
+    scored = Mo.score(model, _scorable_messages(spark, data_dir), keep=["partition", "offset", "Time", "Amount", "Class"])
+    return Mo.calibrated(scored.drop("prediction"), calibration)
+
+
 def model_score_histogram(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved model's fraud probability over scorable topic records, in bands of 0.1."""
     model = saved_model(spark, data_dir, model_path)
@@ -153,6 +186,31 @@ def model_probability_drift(spark: SparkSession, data_dir: str, model_path: str
     )
 
 
+def recover_quarantined_messages(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Repair and score quarantined records whose faults are only in how fields were written.
+
+    Under ``out``, ``alert_store`` gets the predicted or labelled fraud among
+    them, and ``quarantine`` keeps the records that are still unusable.
+    """
+    model = saved_model(spark, data_dir, model_path)
+    base = out or run_dir(spark, "recover_quarantined_messages")
+    M.rejected_records(read_table(spark, data_dir, "txn_messages"), keep=["timestamp"]).write.parquet(f"{base}/rejected")
+    rejected = spark.read.parquet(f"{base}/rejected")
+
+    repaired = repair_transactions(rejected, keep=RECORD_ORDER + ["topic"]).where("Time is not null and Amount is not null")
+    scored = Mo.score(model, repaired, keep=[*RECORD_ORDER, "topic", "Time", "Amount", "Class"])
+    scored.withColumnsRenamed({"Time": "time", "Amount": "amount", "Class": "clazz"}).write.parquet(f"{base}/recovered")
+    recovered = spark.read.parquet(f"{base}/recovered")
+
+    store = AlertStore(spark, f"{base}/alert_store", order=RECORD_ORDER)
+    store.write_batch(recovered.where("prediction = 1 or clazz = 1"), 0)
+    left = rejected.join(recovered, M.RECORD_ID, "left_anti")
+    M.quarantine(left).write.parquet(f"{base}/quarantine")
+    return recovered.select("partition", "offset", *ALERT_FIELDS)
+
+
 def _history_alerts(scored: DataFrame) -> DataFrame:
     alerts = scored.where((F.col("prediction") == 1.0) | (F.col("Class") == 1))
     return alerts.select(
@@ -187,8 +245,6 @@ def backfill_history_alerts(spark: SparkSession, data_dir: str, model_path: str
     resolved.  Without a write order, the alert with the highest
     probability holds a shared key.
     """
-    from cardwatch.streaming.alert_store import AlertStore
-
     model = saved_model(spark, data_dir, model_path)
     alerts = _history_alerts(Mo.score(model, _history(spark, data_dir)))
     store_path = store or run_dir(spark, "backfill_history_alerts") + "/alert_store"

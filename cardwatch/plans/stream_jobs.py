@@ -21,9 +21,10 @@ from cardwatch.plans.model_jobs import saved_model, train_model
 from cardwatch.schema import ALERT_FIELDS, ALERT_WRITE_SCHEMA, TRANSACTION_FIELDS
 from cardwatch.session import run_dir
 from cardwatch.sources.tables import read_table
-from cardwatch.sources.topic import stream_topic, write_topic_files
+from cardwatch.sources.topic import ANY_AGE, stream_topic, write_topic_files
 from cardwatch.streaming import queries as Q
 from cardwatch.streaming.alert_store import AlertStore
+from cardwatch.streaming.payments import payment_profile, start_payment_summaries
 from cardwatch.streaming.record_log import RecordLog
 
 TOPIC_FILE = "txn_messages.parquet"
@@ -49,7 +50,7 @@ def _topic_stream(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
 
 
 def _writes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    reader = spark.readStream.schema(ALERT_WRITE_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(ALERT_WRITE_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH).option("maxFileAge", ANY_AGE)
     return reader.parquet(f"{data_dir}/{WRITES_FILE}*")
 
 
@@ -62,6 +63,20 @@ def score_transaction_stream(spark: SparkSession, data_dir: str, model_path: str
     return AlertStore(spark, f"{base}/alert_store", order=Q.RECORD_ORDER).read().select(*ALERT_FIELDS)
 
 
+def account_for_stream_records(spark: SparkSession, data_dir: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Score the topic into the alert store and tell what became of every record, and of the labelled fraud."""
+    base = out or run_dir(spark, "account_for_stream_records")
+    score_transaction_stream(spark, data_dir, model_path, base)
+    return Q.record_accounts(spark, f"{base}/alert_store")
+
+
+def live_payment_profile(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Hourly percentiles of amounts and distinct transaction keys, from summaries that the stream keeps."""
+    base = out or run_dir(spark, "live_payment_profile")
+    start_payment_summaries(_topic_stream(spark, data_dir), f"{base}/summaries", f"{base}/checkpoint").awaitTermination()
+    return payment_profile(spark, f"{base}/summaries")
+
+
 def stream_upsert_alert_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the alert writes as a stream to the keyed store; return the final store."""
     base = out or run_dir(spark, "stream_upsert_alert_store")

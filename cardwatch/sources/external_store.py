@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators.store import has_key, resolve_store
 from cardwatch.schema import ALERT_FIELDS
-
-NOT_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+from cardwatch.sources.tables import NOT_WRITTEN
 
 
 def send_alerts(writes: DataFrame, format: str, options: dict[str, str], mode: str) -> int:

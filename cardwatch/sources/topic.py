@@ -15,6 +15,9 @@ from cardwatch.schema import TOPIC_RECORD_SCHEMA
 
 RECORD_ID = ["topic", "partition", "offset"]
 
+ANY_AGE = "36500d"
+"""``maxFileAge`` of the file streams.  By default they skip files a week older than the newest one, such as late copies."""
+
 
 def distinct_records(records: DataFrame, identical_copies: bool = True) -> DataFrame:
     """One row per record: a row delivered twice has the same (topic, partition, offset).
@@ -78,7 +81,7 @@ def stream_topic(
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         df = reader.options(**kafka_options).load()
     else:
-        reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).format("parquet")
+        reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).format("parquet").option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         if file_glob:

@@ -17,12 +17,15 @@ batch completes.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.store import has_key, latest_per_key
 from cardwatch.schema import ALERT_FIELDS, ALERT_KEY
+from cardwatch.sources.tables import read_if_written
+
+# Order of alerts from the topic: the record's create time, then its position.
+RECORD_ORDER = ["timestamp", "partition", "offset"]
 
 
 class AlertStore:
@@ -58,18 +61,12 @@ class AlertStore:
             batch.unpersist()
         return int(skipped or 0)
 
-    def _read_dir(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
     def log(self) -> DataFrame | None:
         """Every recorded write with its ``batch_id``; None before the first batch."""
-        return self._read_dir(self.log_path)
+        return read_if_written(self.spark, self.log_path)
 
     def _latest_snapshot(self) -> tuple[DataFrame | None, int | None]:
-        finished = self._read_dir(f"{self.snapshot_path}_finished")
+        finished = read_if_written(self.spark, f"{self.snapshot_path}_finished")
         upto = finished.agg(F.max("upto")).first()[0] if finished is not None else None
         if upto is None:
             return None, None

@@ -8,34 +8,51 @@ sinks are idempotent per ``batch_id`` so a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwatch.functions.messages import decode_transactions, record_outcome
+from cardwatch.functions.messages import decode_transactions, record_outcome, scorable
 from cardwatch.operators import model as Mo
 from cardwatch.operators.reports import dashboard_summary
-from cardwatch.operators.store import predicted_feed
+from cardwatch.operators.store import has_key, predicted_feed
 from cardwatch.schema import ALERT_FIELDS, OUTCOMES, TRANSACTION_FIELDS
+from cardwatch.session import with_settings
+from cardwatch.sources.tables import read_if_written
 from cardwatch.sources.topic import RECORD_ID
-from cardwatch.streaming.alert_store import AlertStore
+from cardwatch.streaming.alert_store import RECORD_ORDER, AlertStore
 from cardwatch.streaming.record_log import RecordLog
 
-# Order of alerts from the topic: the record's create time, then its position.
-RECORD_ORDER = ["timestamp", "partition", "offset"]
+# What a stream must remember is kept on disk, with copies in the checkpoint.
+_STATE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
+}
 
 # Order of writes in the alert write log.
 WRITE_ORDER = ["write_ts", "write_id"]
 
 
-def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def start_batches(df: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``handler``, by default until all that is there is read."""
     writer = df.writeStream.foreachBatch(handler).outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    with with_settings(df.sparkSession, STATE_ON_DISK):
+        return writer.start()
+
+
+def distinct_decoded(records: DataFrame) -> DataFrame:
+    """Each record of a stream once, decoded, however often and in whichever batch it is delivered.
+
+    The stream's state holds the ids of all records seen.  Values are decoded first,
+    so that raw payloads aren't shuffled.
+    """
+    return decode_transactions(records, keep=[*RECORD_ID, "timestamp"]).dropDuplicates(RECORD_ID)
 
 
 def _append_metrics(spark: SparkSession, path: str, batch_id: int, values: dict) -> None:
@@ -44,13 +61,11 @@ def _append_metrics(spark: SparkSession, path: str, batch_id: int, values: dict)
     row.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def scored_alerts(records: DataFrame, model: PipelineModel) -> DataFrame:
-    """Decode, score and keep alert candidates (predicted or labelled fraud), projected to alert fields.
+def alert_candidates(decoded: DataFrame, model: PipelineModel) -> DataFrame:
+    """Score decoded records and keep predicted or labelled fraud, projected to alert fields.
 
-    Works on a stream or a batch.  The record's identity and create time
-    are kept to order writes to the keyed store.
+    The record's identity and create time are kept to order writes to the keyed store.
     """
-    decoded = decode_transactions(records, keep=[*RECORD_ID, "timestamp"])
     scored = Mo.score(model, decoded, keep=[*RECORD_ID, "timestamp", "Time", "Amount", "Class"])
     alerts = scored.where((F.col("prediction") == 1.0) | (F.col("Class") == 1.0))
     return alerts.select(
@@ -77,29 +92,65 @@ def start_alert_scoring(
     """Score the topic stream and upsert alerts into the keyed store at ``store_path``.
 
     Per micro-batch: print up to ``preview_rows`` alerts when there are any,
-    count and skip alerts with a null key, and record the rest in the
-    store's write log.  The last alert per (time, amount) by record time,
-    partition and offset holds.  The model is loaded once, by the caller,
-    before the stream starts.
+    record those with a key in the store's write log, and write down what became of
+    the batch's records (see ``record_accounts``).  The last alert per (time,
+    amount) by record time, partition and offset holds.  A record that is delivered
+    again, in whichever batch, is left out by the stream's state.  The model is
+    loaded once, by the caller, before the stream starts.
     """
     spark = records.sparkSession
     store = AlertStore(spark, store_path, order=RECORD_ORDER)
-    metrics = f"{store_path}/metrics"
 
-    def handle(raw: DataFrame, batch_id: int) -> None:
-        # Each micro-batch is a plain DataFrame: parse and score it as a batch,
-        # spread over the cores when the batch arrived in few partitions.
-        batch = scored_alerts(raw, model).dropDuplicates(RECORD_ID).persist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        alerts = alert_candidates(batch, model).persist()
         try:
-            if preview_rows and not batch.isEmpty():
-                batch.select(*ALERT_FIELDS).show(preview_rows, truncate=False)
-            skipped = store.write_batch(batch, batch_id)
-            _append_metrics(spark, metrics, batch_id, {"null_key_alerts": skipped})
+            if preview_rows and not alerts.isEmpty():
+                alerts.select(*ALERT_FIELDS).show(preview_rows, truncate=False)
+            store.write_batch(alerts, batch_id)
+            _append_metrics(spark, f"{store_path}/metrics", batch_id, _batch_accounts(batch, alerts))
             _maybe_compact(store, batch_id, compact_every)
         finally:
+            alerts.unpersist()
             batch.unpersist()
 
-    return _start(records.select(*RECORD_ID, "timestamp", "value"), handle, checkpoint, trigger, name)
+    return start_batches(distinct_decoded(records.select(*RECORD_ID, "timestamp", "value")), handle, checkpoint, trigger, name)
+
+
+def _batch_accounts(batch: DataFrame, alerts: DataFrame) -> dict[str, int]:
+    """How many of a batch's records were unscorable, alerts without a key and alerts with one, and the fraud among them."""
+    fraud, unusable = F.col("Class") == 1, ~scorable()
+    read = batch.agg(
+        F.count("*").alias("records"), F.count_if(unusable).alias("unscorable"), F.count_if(unusable & fraud).alias("unscorable_fraud")
+    )
+    fraud = F.col("clazz") == 1
+    found = alerts.agg(
+        F.count_if(~has_key()).alias("null_key_alerts"), F.count_if(~has_key() & fraud).alias("null_key_fraud"),
+        F.count_if(has_key()).alias("keyed_alerts"), F.count_if(has_key() & fraud).alias("keyed_fraud"),
+    )
+    return read.first().asDict() | found.first().asDict()
+
+
+def record_accounts(spark: SparkSession, store_path: str) -> DataFrame:
+    """What became of every record that ``start_alert_scoring`` read: outcome, records, labelled_fraud.
+
+    ``unscorable``: a feature is missing.  ``cleared``: no alert.  ``null_key``: an
+    alert that the store can't hold.  ``stored``: it holds its key's row in the store.
+    ``overwritten``: a later alert took its key.
+    """
+    batches = read_if_written(spark, f"{store_path}/metrics")
+    names = ["records", "unscorable", "unscorable_fraud", "null_key_alerts", "null_key_fraud", "keyed_alerts", "keyed_fraud"]
+    total = batches.agg(*(F.sum(n).alias(n) for n in names)).first().asDict() if batches is not None else dict.fromkeys(names, 0)
+    store = AlertStore(spark, store_path, order=RECORD_ORDER).read()
+    stored, stored_fraud = store.agg(F.count("*"), F.count_if(F.col("clazz") == 1)).first()
+    rows = [
+        ("unscorable", total["unscorable"], total["unscorable_fraud"]),
+        ("cleared", total["records"] - total["unscorable"] - total["null_key_alerts"] - total["keyed_alerts"], 0),
+        ("null_key", total["null_key_alerts"], total["null_key_fraud"]),
+        ("stored", stored, stored_fraud),
+        ("overwritten", total["keyed_alerts"] - stored, total["keyed_fraud"] - stored_fraud),
+    ]
+    return spark.createDataFrame(rows, "outcome string, records bigint, labelled_fraud bigint")
 
 
 def _maybe_compact(store: AlertStore, batch_id: int, every: int | None) -> None:
@@ -126,7 +177,7 @@ def start_alert_upserts(
         _append_metrics(spark, f"{store_path}/metrics", batch_id, {"null_key_writes": skipped})
         _maybe_compact(store, batch_id, compact_every)
 
-    return _start(writes, handle, checkpoint, trigger, name)
+    return start_batches(writes, handle, checkpoint, trigger, name)
 
 
 def start_dashboard_refresh(
@@ -155,14 +206,13 @@ def start_dashboard_refresh(
         figures = dashboard_summary(predicted_feed(store.read())).withColumn("refreshed_at", F.current_timestamp())
         figures.write.mode("overwrite").parquet(f"{figures_path}/batch_id={int(batch_id)}")
 
-    return _start(writes, handle, checkpoint, {"processingTime": every}, name)
+    return start_batches(writes, handle, checkpoint, {"processingTime": every}, name)
 
 
 def latest_figures(spark: SparkSession, figures_path: str) -> DataFrame:
     """The figures of the latest refresh; the empty-feed figures if no write has arrived yet."""
-    try:
-        figs = spark.read.parquet(figures_path)
-    except AnalysisException:
+    figs = read_if_written(spark, figures_path)
+    if figs is None:
         empty = spark.createDataFrame([], ", ".join(f"{c} double" for c in ALERT_FIELDS))
         return dashboard_summary(empty).withColumn("refreshed_at", F.current_timestamp())
     return figs.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")
@@ -194,7 +244,7 @@ def start_decode_to_table(
         finally:
             batch.unpersist()
 
-    return _start(records.select(*RECORD_ID, "value"), handle, checkpoint, trigger, name)
+    return start_batches(records.select(*RECORD_ID, "value"), handle, checkpoint, trigger, name)
 
 
 def start_quality_counts(records: DataFrame, seen_path: str, counts_path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -212,16 +262,16 @@ def start_quality_counts(records: DataFrame, seen_path: str, counts_path: str, c
         counts = new.groupBy("outcome").agg(F.count(F.lit(1)).alias("records")).withColumn("batch_id", F.lit(int(batch_id)))
         counts.write.mode("overwrite").parquet(f"{counts_path}/batch_id={int(batch_id)}")
 
-    return _start(records.select(*RECORD_ID, "value"), handle, checkpoint, trigger, name)
+    return start_batches(records.select(*RECORD_ID, "value"), handle, checkpoint, trigger, name)
 
 
 def running_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Totals per outcome over all batches so far, all five outcomes listed."""
     outcomes = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
-    try:
-        totals = spark.read.parquet(counts_path).groupBy("outcome").agg(F.sum("records").alias("records"))
-    except AnalysisException:
-        totals = spark.createDataFrame([], "outcome string, records bigint")
+    counts = read_if_written(spark, counts_path)
+    if counts is None:
+        counts = spark.createDataFrame([], "outcome string, records bigint")
+    totals = counts.groupBy("outcome").agg(F.sum("records").alias("records"))
     return outcomes.join(totals, "outcome", "left").select("outcome", F.coalesce("records", F.lit(0)).cast("long").alias("records"))
 
 
@@ -239,10 +289,11 @@ def start_record_scoring(
     def handle(raw: DataFrame, batch_id: int) -> None:
         batch = raw
         if alerts_only:
-            scored = scored_alerts(batch, model).drop("timestamp")
+            decoded = decode_transactions(batch, keep=[*RECORD_ID, "timestamp"])
+            scored = alert_candidates(decoded, model).drop("timestamp")
         else:
             decoded = decode_transactions(batch, keep=list(RECORD_ID))
             scored = Mo.score(model, decoded, keep=[*RECORD_ID, "Time", "Amount", "Class"])
         table.write_new(scored, batch_id)
 
-    return _start(records.select(*RECORD_ID, "timestamp", "value"), handle, checkpoint, trigger, name)
+    return start_batches(records.select(*RECORD_ID, "timestamp", "value"), handle, checkpoint, trigger, name)

@@ -11,10 +11,10 @@ written sorted by partition and offset so Parquet statistics skip the rest.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.sources.tables import read_if_written
 from cardwatch.sources.topic import RECORD_ID
 
 
@@ -28,10 +28,7 @@ class RecordLog:
 
     def read(self) -> DataFrame | None:
         """All stored records with their ``batch_id``; None before the first batch."""
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self.path)
 
     def write_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's records not stored before; returns them as written."""

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cardwatch.functions.auc import exact_auc
+from cardwatch.functions.auc import auc_interval, exact_auc
 from cardwatch.functions.bands import display_probability, probability_band
-from cardwatch.functions.messages import decode_transactions, encode_transactions, record_outcome
+from cardwatch.functions.messages import decode_transactions, encode_transactions, record_outcome, repair_transactions
 from cardwatch.functions.ordering import with_position
 from cardwatch.schema import TRANSACTION_FIELDS
 
@@ -139,3 +140,35 @@ def test_positions_on_empty_input(spark):
     df = spark.createDataFrame([], "time double, amount double")
     out = with_position(df, [F.col("time"), F.col("amount")])
     assert out.count() == 0 and "pos" in out.columns
+
+
+def test_repaired_fields(spark):
+    # Made-up records, each with a fault in how a field is written.
+    texts = {
+        1: '\ufeff{"Time": 1, "V1": 2}', 2: '{"TIME": 1, "v1": 2.5}', 3: '{"time": 5, "Time": 1, "TIME": 6}', 4: '{"Time": " 1.50 ", "V1": "x"}',
+        5: '{"Time": null, "time": 3}', 6: '{"Time": "1e999", "V1": -1e999}', 7: '{"Time": "Infinity", "V1": "NaN", "V2": " NaN "}',
+        8: '{"Time": 1', 9: '[{"Time": 1}]', 10: None, 11: '{"Time": "01", "V1": "+1", "V2": true}', 12: '{"Time": 1}{"Time": 1}',
+    }
+    df = spark.createDataFrame([(i, t and t.encode()) for i, t in texts.items()], "offset long, value binary")
+    out = {r.offset: tuple(map(str, (r.Time, r.V1, r.V2))) for r in repair_transactions(df, keep=["offset"]).collect()}
+    none = "None"
+    assert out == {
+        1: ("1.0", "2.0", none), 2: ("1.0", "2.5", none), 3: ("1.0", none, none), 4: ("1.5", none, none), 5: (none, none, none),
+        6: ("inf", "-inf", none), 7: (none, "nan", none), 8: (none,) * 3, 9: (none,) * 3, 10: (none,) * 3, 11: (none,) * 3, 12: (none,) * 3,
+    }
+
+
+def test_auc_interval_matches_a_plain_bootstrap(spark):
+    rng = np.random.default_rng(5)
+    label = (rng.random(400) < 0.15).astype(float)
+    score = np.clip(np.round(rng.normal(0.3 + 0.2 * label, 0.15), 2), 0, 1)
+    df = spark.createDataFrame(list(zip(score.tolist(), label.tolist())), "s double, y double")
+    low, high = auc_interval(df, "s", "y")
+
+    def area(rows):
+        ones, zeros = score[rows][label[rows] == 1], score[rows][label[rows] == 0]
+        return ((ones[:, None] > zeros) + 0.5 * (ones[:, None] == zeros)).mean()
+
+    want = np.quantile([area(rng.integers(0, 400, 400)) for _ in range(4000)], [0.025, 0.975])
+    assert np.abs(np.array([low, high]) - want).max() < 0.1 * (want[1] - want[0])
+    assert auc_interval(df.where("y = 1"), "s", "y") is None

@@ -29,12 +29,9 @@ def test_matches_reference_sql(spark, root, sf, job, sql):
     if "features" in df.columns:
         from pyspark.sql import functions as F
 
-        df = df.select("Time", "Amount", "Class", F.to_json("features").alias("features"))
-        con = duck(data_dir)
-        want = con.execute(sql).fetchall()
-        got = df.collect()
-        assert len(got) == len(want)
-        return
+        # One column per value, so that the values themselves are compared.
+        df = df.select("Time", "Amount", "Class", *(F.get("features", F.lit(i)).alias(f"f{i}") for i in range(28)))
+        sql = "SELECT Time, Amount, Class, " + ", ".join(f"features[{i}]" for i in range(1, 29)) + f" FROM ({sql})"
     assert_same(df, duck(data_dir), sql)
 
 

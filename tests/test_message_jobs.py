@@ -43,4 +43,4 @@ def test_one_parse_per_record(spark, root):
 
     df = decoded_records(read_table(spark, os.path.join(root, "sf0.001"), "txn_messages")).where("outcome = 'scorable'")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 2  # the fields, and the strict test for an object
+    assert plan.count("from_json(") == 2  # the fields, and the members of the few texts that hold a NaN

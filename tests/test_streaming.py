@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cardwatch.functions.messages import decode_transactions
 from cardwatch.plans.alert_jobs import FRAUD_DASHBOARD_SUMMARY_SQL
 from cardwatch.plans import stream_jobs
-from cardwatch.plans.message_jobs import MESSAGE_PARSE_OUTCOMES_SQL
+from cardwatch.plans.message_jobs import DECODED_CTE, MESSAGE_PARSE_OUTCOMES_SQL
 from cardwatch.plans.stream_jobs import STREAM_DECODE_TO_TABLE_SQL, STREAM_UPSERT_ALERT_STORE_SQL
 from cardwatch.schema import ALERT_FIELDS, ALERT_WRITE_SCHEMA, TRANSACTION_FIELDS
-from cardwatch.sources.topic import stream_topic
+from cardwatch.sources.topic import RECORD_ID, stream_topic
 from cardwatch.streaming import queries as Q
 from cardwatch.streaming.alert_store import AlertStore
+from cardwatch.streaming.payments import payment_profile
 from cardwatch.streaming.record_log import RecordLog
 from tests.oracle import assert_same, duck
 
@@ -197,7 +201,8 @@ def test_scoring_stream_restart_equals_batch(spark, root, scratch):
     streamed = AlertStore(spark, store_path, order=Q.RECORD_ORDER).read().select(*ALERT_FIELDS)
 
     records = distinct_records(spark.read.parquet(os.path.join(data, "txn_messages.parquet")))
-    alerts = Q.scored_alerts(records, model).where(F.col("time").isNotNull() & F.col("amount").isNotNull())
+    decoded = decode_transactions(records, keep=[*RECORD_ID, "timestamp"])
+    alerts = Q.alert_candidates(decoded, model).where(F.col("time").isNotNull() & F.col("amount").isNotNull())
     batch = latest_per_key(alerts, ["time", "amount"], Q.RECORD_ORDER, ["fraud_probability", "prediction", "clazz"])
     diff = streamed.exceptAll(batch.select(*ALERT_FIELDS)).count() + batch.select(*ALERT_FIELDS).exceptAll(streamed).count()
     assert diff == 0 and streamed.count() > 0
@@ -238,3 +243,96 @@ def test_interrupted_compaction_is_replaced(spark, scratch):
     assert store.read().count() == 1
     store.compact(0)
     assert store.read().count() == 1
+
+
+def _deliver_old(spark, rows, folder, scratch):
+    # As a copy that keeps its times: the file's modification time lies years back.
+    rows.coalesce(1).write.parquet(f"{scratch}/old")
+    (old,) = glob.glob(f"{scratch}/old/*.parquet")
+    os.utime(shutil.copy(old, folder), (1e9, 1e9))
+
+
+@pytest.mark.parametrize("table, job, key", [
+    ("txn_messages", stream_jobs.stream_decode_to_table, ["topic", "partition", "offset"]),
+    ("alert_writes", stream_jobs.stream_upsert_alert_store, ["write_id"]),
+])
+def test_restarted_streams_read_old_files(spark, root, scratch, table, job, key):
+    rows = spark.read.parquet(f"{root}/sf0.001/{table}.parquet")
+    early = F.pmod(F.xxhash64(*key), F.lit(2)) == 0
+    folder = f"{scratch}/data/{table}.parquet"
+    rows.where(early).coalesce(1).write.parquet(folder)
+    before = job(spark, f"{scratch}/data", out=f"{scratch}/out").count()
+    _deliver_old(spark, rows.where(~early), folder, scratch)
+    after = job(spark, f"{scratch}/data", out=f"{scratch}/out")
+    assert after.count() > before
+    assert_same(after, duck(f"{root}/sf0.001"), {"txn_messages": STREAM_DECODE_TO_TABLE_SQL, "alert_writes": STREAM_UPSERT_ALERT_STORE_SQL}[table])
+
+
+def test_every_record_is_accounted_for_once(spark, root, scratch, capsys):
+    table = spark.read.parquet(f"{root}/sf0.01/txn_messages.parquet")
+    folder = f"{scratch}/data/txn_messages.parquet"
+    os.makedirs(f"{scratch}/data")
+    spark.read.parquet(f"{root}/sf0.01/txn_history.parquet").write.parquet(f"{scratch}/data/txn_history.parquet")
+    table.repartition(2).write.parquet(folder)
+    job = lambda: stream_jobs.account_for_stream_records(spark, f"{scratch}/data", f"{scratch}/model", f"{scratch}/out")
+    first = {r.outcome: tuple(r)[1:] for r in job().collect()}
+    assert capsys.readouterr().out.count("only showing top 20 rows") == 1  # the preview of a batch
+    # The whole topic is delivered again after a restart, alerts without a key included.
+    table.write.mode("append").parquet(folder)
+    assert {r.outcome: tuple(r)[1:] for r in job().collect()} == first
+
+    assert sum(n for n, _ in first.values()) == table.select(*RECORD_ID).distinct().count()
+    assert first["null_key"][0] > 0 and first["cleared"][1] == 0
+    store = AlertStore(spark, f"{scratch}/out/alert_store", order=Q.RECORD_ORDER).read()
+    assert first["stored"] == (store.count(), store.where("clazz = 1").count())
+    fraud = duck(f"{root}/sf0.01").execute("WITH " + DECODED_CTE + 'SELECT count(*) FROM out WHERE "Class" = 1').fetchone()[0]
+    assert sum(n for _, n in first.values()) == fraud
+
+
+def test_streamed_scores_equal_batch_scores(spark, root, scratch):
+    from cardwatch.operators import model as Mo
+    from cardwatch.plans.model_jobs import saved_model
+
+    data = f"{root}/sf0.01"
+    model = saved_model(spark, data, f"{scratch}/model")
+    decoded = decode_transactions(spark.read.parquet(f"{data}/txn_messages.parquet"), keep=[*RECORD_ID, "timestamp"]).distinct()
+    scored = stream_jobs.stream_score_messages(spark, data, f"{scratch}/model")
+    same = lambda a, b: a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert same(scored, Mo.score(model, decoded).select(*scored.columns))
+    alerts = stream_jobs.stream_alert_candidates(spark, data, f"{scratch}/model")
+    assert same(alerts, scored.where("prediction = 1 or Class = 1").select(
+        "partition", "offset", F.col("Time").alias("time"), F.col("Amount").alias("amount"), "fraud_probability", "prediction", F.col("Class").alias("clazz")
+    ))
+
+
+def test_payment_profile_stays_exact_over_redeliveries(spark, root, scratch):
+    table = spark.read.parquet(f"{root}/sf0.01/txn_messages.parquet")
+    table.where("offset % 2 = 0").write.parquet(f"{scratch}/data/txn_messages.parquet")
+    stream_jobs.live_payment_profile(spark, f"{scratch}/data", out=f"{scratch}/out")
+    table.write.mode("append").parquet(f"{scratch}/data/txn_messages.parquet")
+    out = {r.hour: r for r in stream_jobs.live_payment_profile(spark, f"{scratch}/data", out=f"{scratch}/out").collect()}
+    paid = "WITH " + DECODED_CTE + 'SELECT floor("Time" / 3600), "Time", "Amount" FROM out WHERE isfinite("Time") AND isfinite("Amount")'
+    hours = {None: []}
+    for hour, time, amount in duck(f"{root}/sf0.01").execute(paid).fetchall():
+        hours.setdefault(hour, []).append((time, amount))
+        hours[None].append((time, amount))
+    assert out.keys() == hours.keys()
+    for hour, keys in hours.items():
+        r, n, distinct = out[hour], len(keys), len(set(keys))
+        assert r.payments == n and abs(r.distinct_keys - distinct) <= max(1, 0.05 * distinct)
+        for p, value in ((0.5, r.median_amount), (0.95, r.p95_amount), (0.99, r.p99_amount)):
+            assert sum(a < value for _, a in keys) <= (p + 0.005) * n and sum(a <= value for _, a in keys) >= (p - 0.005) * n
+    span = payment_profile(spark, f"{scratch}/out/summaries", first_hour=10, last_hour=12).collect()
+    assert {r.hour: r.payments for r in span} == {h: len(hours[h]) for h in (10, 11, 12)} | {None: sum(len(hours[h]) for h in (10, 11, 12))}
+    spark.createDataFrame([], table.schema).write.parquet(f"{scratch}/none/txn_messages.parquet")
+    assert [tuple(r) for r in stream_jobs.live_payment_profile(spark, f"{scratch}/none").collect()] == [(None, 0, 0, None, None, None)]
+
+
+def test_a_broken_store_is_not_an_empty_one(spark, scratch):
+    assert AlertStore(spark, f"{scratch}/none", order=["seq"]).read().count() == 0
+    os.makedirs(f"{scratch}/store/log/batch_id=0")
+    with open(f"{scratch}/store/log/batch_id=0/part.parquet", "w") as f:
+        f.write("this is no table")
+    with pytest.raises(Exception) as error:
+        AlertStore(spark, f"{scratch}/store", order=["seq"]).read().count()
+    assert not isinstance(error.value, AnalysisException) or error.value.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
