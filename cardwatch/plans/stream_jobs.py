@@ -24,6 +24,7 @@ from cardwatch.sources.tables import read_table
 from cardwatch.sources.topic import ANY_AGE, stream_topic, write_topic_files
 from cardwatch.streaming import queries as Q
 from cardwatch.streaming.alert_store import AlertStore
+from cardwatch.streaming.follow_up import followed_frauds, start_follow_up
 from cardwatch.streaming.payments import payment_profile, start_payment_summaries
 from cardwatch.streaming.record_log import RecordLog
 
@@ -77,6 +78,14 @@ def live_payment_profile(spark: SparkSession, data_dir: str, out: str | None = N
     return payment_profile(spark, f"{base}/summaries")
 
 
+def follow_up_fraud_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each labelled fraud on the topic with the first alert written for it within six hours, or none."""
+    base = out or run_dir(spark, "follow_up_fraud_alerts")
+    q = start_follow_up(_topic_stream(spark, data_dir), _writes_stream(spark, data_dir), f"{base}/frauds", f"{base}/checkpoint")
+    q.awaitTermination()
+    return followed_frauds(spark, f"{base}/frauds").drop("topic")
+
+
 def stream_upsert_alert_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the alert writes as a stream to the keyed store; return the final store."""
     base = out or run_dir(spark, "stream_upsert_alert_store")
@@ -194,3 +203,9 @@ STREAM_DECODE_TO_TABLE_SQL = (
 )
 
 STREAM_MESSAGE_QUALITY_COUNTS_SQL = MESSAGE_PARSE_OUTCOMES_SQL
+
+FOLLOW_UP_FRAUD_ALERTS_SQL = "WITH " + DECODED_CTE + """
+SELECT partition, "offset", "Time" AS time, "Amount" AS amount, timestamp AS sent_at,
+       (SELECT min(write_ts) FROM alert_writes w WHERE w.time = o."Time" AND w.amount = o."Amount"
+        AND w.write_ts BETWEEN o.timestamp AND o.timestamp + INTERVAL 6 HOUR) AS alerted_at
+FROM out o WHERE outcome = 'scorable' AND "Class" = 1"""

@@ -9,7 +9,7 @@ sinks are idempotent per ``batch_id`` so a replayed batch changes nothing.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,16 +46,18 @@ def start_batches(df: DataFrame, handler, checkpoint: str, trigger: dict | None,
         return writer.start()
 
 
-def distinct_decoded(records: DataFrame) -> DataFrame:
+def distinct_decoded(records: DataFrame, where: Column | None = None) -> DataFrame:
     """Each record of a stream once, decoded, however often and in whichever batch it is delivered.
 
-    The stream's state holds the ids of all records seen.  Values are decoded first,
-    so that raw payloads aren't shuffled.
+    The stream's state holds the ids of all records seen, or of those that meet
+    ``where``.  Values are decoded first, so that raw payloads aren't shuffled.
     """
-    return decode_transactions(records, keep=[*RECORD_ID, "timestamp"]).dropDuplicates(RECORD_ID)
+    decoded = decode_transactions(records, keep=[*RECORD_ID, "timestamp"])
+    return (decoded if where is None else decoded.where(where)).dropDuplicates(RECORD_ID)
 
 
-def _append_metrics(spark: SparkSession, path: str, batch_id: int, values: dict) -> None:
+def append_metrics(spark: SparkSession, path: str, batch_id: int, values: dict) -> None:
+    """Write down some figures of one micro-batch; a batch that is run again replaces its own."""
     cols = ", ".join(f"{k} bigint" for k in values)
     row = spark.createDataFrame([(int(batch_id), *[int(v) for v in values.values()])], f"batch_id bigint, {cols}")
     row.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
@@ -108,7 +110,7 @@ def start_alert_scoring(
             if preview_rows and not alerts.isEmpty():
                 alerts.select(*ALERT_FIELDS).show(preview_rows, truncate=False)
             store.write_batch(alerts, batch_id)
-            _append_metrics(spark, f"{store_path}/metrics", batch_id, _batch_accounts(batch, alerts))
+            append_metrics(spark, f"{store_path}/metrics", batch_id, _batch_accounts(batch, alerts))
             _maybe_compact(store, batch_id, compact_every)
         finally:
             alerts.unpersist()
@@ -174,7 +176,7 @@ def start_alert_upserts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         skipped = store.write_batch(batch, batch_id)
-        _append_metrics(spark, f"{store_path}/metrics", batch_id, {"null_key_writes": skipped})
+        append_metrics(spark, f"{store_path}/metrics", batch_id, {"null_key_writes": skipped})
         _maybe_compact(store, batch_id, compact_every)
 
     return start_batches(writes, handle, checkpoint, trigger, name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -14,11 +15,12 @@ from cardwatch.functions.messages import decode_transactions
 from cardwatch.plans.alert_jobs import FRAUD_DASHBOARD_SUMMARY_SQL
 from cardwatch.plans import stream_jobs
 from cardwatch.plans.message_jobs import DECODED_CTE, MESSAGE_PARSE_OUTCOMES_SQL
-from cardwatch.plans.stream_jobs import STREAM_DECODE_TO_TABLE_SQL, STREAM_UPSERT_ALERT_STORE_SQL
+from cardwatch.plans.stream_jobs import FOLLOW_UP_FRAUD_ALERTS_SQL, STREAM_DECODE_TO_TABLE_SQL, STREAM_UPSERT_ALERT_STORE_SQL
 from cardwatch.schema import ALERT_FIELDS, ALERT_WRITE_SCHEMA, TRANSACTION_FIELDS
 from cardwatch.sources.topic import RECORD_ID, stream_topic
 from cardwatch.streaming import queries as Q
 from cardwatch.streaming.alert_store import AlertStore
+from cardwatch.streaming.follow_up import EVENT, first_answers, followed_frauds, start_follow_up
 from cardwatch.streaming.payments import payment_profile
 from cardwatch.streaming.record_log import RecordLog
 from tests.oracle import assert_same, duck
@@ -336,3 +338,34 @@ def test_a_broken_store_is_not_an_empty_one(spark, scratch):
     with pytest.raises(Exception) as error:
         AlertStore(spark, f"{scratch}/store", order=["seq"]).read().count()
     assert not isinstance(error.value, AnalysisException) or error.value.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+@pytest.mark.parametrize("late_hours", [24 * 366, 0])
+def test_frauds_are_followed_to_their_alerts(spark, root, scratch, late_hours):
+    # In order of time, no row is late: frauds can be settled as soon as their six hours are over.
+    data, tables = f"{root}/sf0.01", {}
+    for table, at in (("txn_messages", "timestamp"), ("alert_writes", "write_ts")):
+        rows = spark.read.parquet(f"{data}/{table}.parquet")
+        halves = rows.groupBy().agg(F.expr(f"percentile_approx({at}, 0.5)")).first()[0]
+        tables[table] = rows, F.col(at) <= F.lit(halves)
+        rows.where(tables[table][1]).write.parquet(f"{scratch}/{table}")
+    run = lambda: start_follow_up(
+        stream_topic(spark, path=f"{scratch}/txn_messages"), _writes_stream(spark, f"{scratch}/alert_writes"),
+        f"{scratch}/out", f"{scratch}/ck", late_hours=late_hours, trigger={"availableNow": True},
+    ).awaitTermination()
+    if late_hours:
+        run()
+    for table, (rows, early) in tables.items():
+        rows.where(~early).write.mode("append").parquet(f"{scratch}/{table}")
+    tables["txn_messages"][0].where("offset % 3 = 0").write.mode("append").parquet(f"{scratch}/txn_messages")
+    run()
+    run()
+    assert_same(followed_frauds(spark, f"{scratch}/out").drop("topic"), duck(data), FOLLOW_UP_FRAUD_ALERTS_SQL)
+
+
+def test_frauds_are_answered_within_six_hours(spark):
+    at = lambda hours: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hours)
+    frauds = [("t", 0, i, 1.0, amount, at(sent), False) for i, (amount, sent) in enumerate([(5.0, 1.5), (5.0, 2), (6.0, 1.25), (7.0, 1), (8.0, 3.5)])]
+    writes = [(None, None, None, 1.0, amount, at(when), True) for amount, when in [(5.0, 1.4), (5.0, 2), (5.0, 3), (6.0, 7.25), (7.0, 7.001), (8.0, 3.4)]]
+    out = first_answers(spark.createDataFrame(frauds + writes, EVENT)).select("offset", F.unix_seconds("alerted_at").alias("at")).collect()
+    assert {r.offset: r.at for r in out} == {0: at(2).timestamp(), 1: at(2).timestamp(), 2: at(7.25).timestamp(), 3: None, 4: None}
