@@ -16,7 +16,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.auc import exact_auc
@@ -135,6 +135,37 @@ def calibrated(scored: DataFrame, calibration: IsotonicRegressionModel | None) -
     return calibration.setFeaturesCol("fraud_probability").setPredictionCol("calibrated_probability").transform(scored)
 
 
+def feature_effects(model: PipelineModel, rows: DataFrame, typical: dict[str, float], key: list[str]) -> DataFrame:
+    """How much each feature of scored ``rows`` raised their fraud probability.
+
+    The effect is what the probability falls by when only that feature is changed to
+    its ``typical`` value.  One row per row and feature: the columns of ``rows`` but the
+    features, then rank (1 for the largest effect), feature, value, typical_value and effect.
+    """
+    features = model.stages[0].getInputCols()
+    place = F.col("_place")
+    kept = [c for c in rows.columns if c not in features]
+    changed = rows.select(
+        *(F.col(c).alias(f"_{c}") for c in kept),
+        F.array(*features).alias("_values"),
+        *features,
+        F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))).alias("_place"),
+    )
+    changed = changed.withColumns({c: F.when(place == i, F.lit(typical[c])).otherwise(F.col(c)) for i, c in enumerate(features)})
+    scored = score(model, changed, keep=[*(f"_{c}" for c in kept), "_values", "_place"])
+    effect = F.col("_fraud_probability") - F.col("fraud_probability")
+    order = Window.partitionBy(*(f"_{c}" for c in key)).orderBy(effect.desc(), place)
+    at = lambda values: F.get(F.array(*map(F.lit, values)), place)
+    return scored.select(
+        *(F.col(f"_{c}").alias(c) for c in kept),
+        F.row_number().over(order).alias("rank"),
+        at(features).alias("feature"),
+        F.get("_values", place).alias("value"),
+        at([typical[c] for c in features]).alias("typical_value"),
+        effect.alias("effect"),
+    )
+
+
 def evaluate(scored: DataFrame, label: str = "Class") -> DataFrame:
     """One row: rows, positives, exact AUC of ``fraud_probability`` and the confusion counts.
 

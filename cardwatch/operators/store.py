@@ -10,7 +10,7 @@ combined map-side, so a hot key costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.schema import ALERT_FIELDS, ALERT_KEY
@@ -58,3 +58,41 @@ def resolve_store(
 def predicted_feed(store: DataFrame, column: str = "prediction") -> DataFrame:
     """Stored alerts the model predicted as fraud (``prediction = 1``)."""
     return store.where(F.col(column) == F.lit(1.0))
+
+
+def store_versions(writes: DataFrame) -> DataFrame:
+    """Dated versions of each alert: ``version`` (from 1), ``valid_from`` and ``valid_to`` (null for the last), and its values.
+
+    The versions that hold at a moment are the store as it stood then.  A write that
+    changes no value continues the current version, and of writes at the same time
+    only the last counts.  Each key's history is cut into hours, so that a key with very many
+    writes is no single task; only one row per hour is looked at in one go.
+    """
+    values = [c for c in ALERT_FIELDS if c not in ALERT_KEY]
+    part = [*ALERT_KEY, "hour"]
+    rows = (
+        writes.where(has_key())
+        .groupBy(*ALERT_KEY, "write_ts")
+        .agg(F.max_by(F.struct(*values), "write_id").alias("state"))
+        .withColumn("hour", F.date_trunc("hour", "write_ts"))
+    )
+    hours = Window.partitionBy(*ALERT_KEY).orderBy("hour")
+    inside = Window.partitionBy(*part).orderBy("write_ts")
+
+    ends = rows.groupBy(*part).agg(F.max_by("state", "write_ts").alias("end"))
+    before = ends.select(*part, F.lag("end").over(hours).alias("before"))
+    starts = (
+        rows.join(before, part)
+        .withColumn("before", F.coalesce(F.lag("state").over(inside), "before"))
+        .where("before is null or not (before <=> state)")
+    )
+    counts = starts.groupBy(*part).agg(F.count("*").alias("n"), F.min("write_ts").alias("first"))
+    earlier = F.coalesce(F.sum("n").over(hours.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = counts.select(*part, earlier.alias("earlier"), F.lead("first").over(hours).alias("next"))
+    return starts.join(counts, part).select(
+        *ALERT_KEY,
+        (F.col("earlier") + F.row_number().over(inside)).alias("version"),
+        F.col("write_ts").alias("valid_from"),
+        F.coalesce(F.lead("write_ts").over(inside), "next").alias("valid_to"),
+        "state.*",
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import reports
 from cardwatch.operators.store import null_key_writes as _null_key_writes
-from cardwatch.operators.store import predicted_feed, resolve_store
+from cardwatch.operators.store import predicted_feed, resolve_store, store_versions
 from cardwatch.session import run_dir
 from cardwatch.sources.external_store import read_alerts, send_alerts
 from cardwatch.sources.tables import read_table
@@ -88,7 +88,8 @@ def export_fraud_feed(spark: SparkSession, data_dir: str, out: str | None = None
     """
     listed = reports.chronological(_feed(spark, data_dir))
     out = out or run_dir(spark, "export_fraud_feed") + "/feed_json"
-    listed.orderBy("pos").drop("pos").write.mode("overwrite").option("ignoreNullFields", "false").json(out)
+    # The listed rows are in order already, and part files are numbered in that order.
+    listed.drop("pos").write.mode("overwrite").option("ignoreNullFields", "false").json(out)
     return listed
 
 
@@ -268,3 +269,19 @@ def sync_external_alert_store(
     skipped = send_alerts(read_table(spark, data_dir, "alert_writes"), format, write_options, mode)
     print(f"external store: {skipped} null-key writes left out")
     return read_alerts(spark, format, write_options if read_options is None else read_options)
+
+
+ALERT_STORE_HISTORY_SQL = """
+WITH w AS (SELECT *, {'p': fraud_probability, 'd': prediction, 'c': clazz} AS state FROM alert_writes
+           WHERE time IS NOT NULL AND amount IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY time, amount, write_ts ORDER BY write_id DESC) = 1),
+s AS (SELECT * FROM w WINDOW k AS (PARTITION BY time, amount ORDER BY write_ts)
+      QUALIFY row_number() OVER k = 1 OR state IS DISTINCT FROM lag(state) OVER k)
+SELECT time, amount, row_number() OVER k AS version, write_ts AS valid_from, lead(write_ts) OVER k AS valid_to,
+       fraud_probability, prediction, clazz
+FROM s WINDOW k AS (PARTITION BY time, amount ORDER BY write_ts)"""
+
+
+def alert_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version each alert has had and when it held, so that the store can be read as of any moment."""
+    return store_versions(read_table(spark, data_dir, "alert_writes"))

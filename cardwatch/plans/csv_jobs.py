@@ -38,9 +38,11 @@ FROM c GROUP BY file"""
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     # Written once: every job reads the classified lines several times.
-    path = run_dir(spark, "csv_lines") + "/classified"
-    C.classify_lines(read_table(spark, data_dir, "txn_csv_lines")).write.parquet(path)
-    return spark.read.parquet(path)
+    path = run_dir(spark, "csv_lines")
+    lines = read_table(spark, data_dir, "txn_csv_lines")
+    C.file_headers(lines).write.parquet(f"{path}/headers")
+    C.classify_lines(lines, spark.read.parquet(f"{path}/headers")).write.parquet(f"{path}/classified")
+    return spark.read.parquet(f"{path}/classified")
 
 
 def csv_file_check(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -156,6 +156,20 @@ def calibrate_fraud_probability(
     return Mo.calibrated(scored.drop("prediction"), calibration)
 
 
+def explain_fraud_alerts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """For every topic record that the saved model flags, how much each feature raised its fraud probability.
+
+    A feature's typical value is its mean over genuine history rows.
+    """
+    model = saved_model(spark, data_dir, model_path)
+    features = model.stages[0].getInputCols()
+    finite = lambda c: F.when(F.abs(F.col(c)) < float("inf"), F.col(c))
+    typical = _history(spark, data_dir).where("Class = 0").agg(*(F.avg(finite(c)).alias(c) for c in features)).first().asDict()
+    scored = Mo.score(model, _scorable_messages(spark, data_dir), keep=["partition", "offset", "Time", "Amount", *features])
+    flagged = scored.where("prediction = 1").drop("prediction").withColumnsRenamed({"Time": "time", "Amount": "amount"})
+    return Mo.feature_effects(model, flagged, typical, ["partition", "offset"])
+
+
 def model_score_histogram(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The saved model's fraud probability over scorable topic records, in bands of 0.1."""
     model = saved_model(spark, data_dir, model_path)

@@ -182,7 +182,7 @@ def end_to_end_fraud_run(spark: SparkSession, data_dir: str, out: str | None = N
     store = AlertStore(spark, f"{base}/alert_store", order=Q.RECORD_ORDER).read().select(*ALERT_FIELDS)
     feed = predicted_feed(store)
     listed = chronological(feed)
-    listed.orderBy("pos").drop("pos").write.mode("overwrite").option("ignoreNullFields", "false").json(f"{base}/feed_json")
+    listed.drop("pos").write.mode("overwrite").option("ignoreNullFields", "false").json(f"{base}/feed_json")
     figures = dashboard_summary(feed)
     published = spark.read.parquet(replay).agg(F.count(F.lit(1)).alias("published"))
     stored = store.agg(F.count(F.lit(1)).alias("alerts_stored"))

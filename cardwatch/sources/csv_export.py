@@ -45,22 +45,31 @@ def _fields(text: Column) -> Column:
     return F.transform(cleaned, lambda f: F.when((f != F.lit("")) & (f != F.lit("NA")), f))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def _text() -> Column:
+    return F.regexp_replace(F.col("line"), "\r$", "")
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The header of each file: file, _header, header_ok (it is the expected one) and names."""
+    return lines.where(F.col("line_no") == 1).select(
+        "file",
+        _text().alias("_header"),
+        (_text() == F.lit(EXPECTED_HEADER)).alias("header_ok"),
+        _fields(_text()).alias("names"),
+    )
+
+
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Each line with its kind and, for data lines, its field values as text.
 
     ``kind`` is header, blank, repeated_header, data or malformed;
     ``reason`` says why a line is malformed (bad_header, field_count or
-    not_numeric).  The per-file header comes from a join with one row per
-    file, which adaptive execution broadcasts when the file count is small.
+    not_numeric).  ``headers`` may hold what ``file_headers`` gives, as a written table:
+    its size is then known and, unless there are very many files, it goes to
+    the lines instead of the lines being shuffled by file.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    base = lines.select("file", "line_no", "line", text.alias("_text"))
-    headers = base.where(F.col("line_no") == 1).select(
-        "file",
-        F.col("_text").alias("_header"),
-        (F.col("_text") == F.lit(EXPECTED_HEADER)).alias("header_ok"),
-        _fields(F.col("_text")).alias("names"),
-    )
+    base = lines.select("file", "line_no", "line", _text().alias("_text"))
+    headers = file_headers(lines) if headers is None else headers
     j = base.join(headers, "file", "left").withColumn("values", _fields(F.col("_text")))
     not_numeric = F.exists("values", lambda v: v.isNotNull() & ~v.rlike(NUMBER_PATTERN))
     kind = (

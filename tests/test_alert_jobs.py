@@ -28,6 +28,7 @@ CASES = [
     (J.key_collision_report, J.KEY_COLLISION_REPORT_SQL),
     (J.alert_batch_stats, J.ALERT_BATCH_STATS_SQL),
     (J.rewritten_batches, J.REWRITTEN_BATCHES_SQL),
+    (J.alert_store_history, J.ALERT_STORE_HISTORY_SQL),
 ]
 
 

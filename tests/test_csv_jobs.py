@@ -74,3 +74,10 @@ def test_wrong_header_is_rejected(spark, scratch):
     spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(os.path.join(scratch, "txn_csv_lines.parquet"))
     with pytest.raises(ValueError, match="b.csv"):
         J.load_labelled_csv(spark, scratch)
+
+
+def test_lines_are_not_shuffled_to_meet_their_header(spark, root, scratch):
+    lines = spark.read.parquet(os.path.join(root, "sf0.01", "txn_csv_lines.parquet"))
+    C.file_headers(lines).write.parquet(f"{scratch}/headers")
+    plan = C.classify_lines(lines, spark.read.parquet(f"{scratch}/headers"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

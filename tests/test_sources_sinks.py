@@ -51,6 +51,7 @@ def test_export_writes_every_field(spark, root, scratch):
     listed = alert_jobs.export_fraud_feed(spark, data, out=out)
     lines = [json.loads(line) for f in sorted(os.listdir(out)) if f.endswith(".json") for line in open(os.path.join(out, f))]
     assert len(lines) == listed.count()
+    assert lines == sorted(lines, key=lambda o: (o["time"], o["amount"]))
     assert all(set(o) == {"time", "amount", "fraud_probability", "prediction", "clazz"} for o in lines)
     assert any(o["clazz"] is None for o in lines)
 

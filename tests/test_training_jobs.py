@@ -11,7 +11,7 @@ from cardwatch.operators import model as Mo
 from cardwatch.operators import training as Tr
 from cardwatch.plans import history_jobs, model_jobs
 from cardwatch.plans import training_jobs as J
-from cardwatch.schema import TRANSACTION_FIELDS
+from cardwatch.schema import FEATURES, TRANSACTION_FIELDS
 from cardwatch.streaming.alert_store import RECORD_ORDER, AlertStore
 from tests.oracle import assert_same, duck
 
@@ -153,3 +153,18 @@ def test_auc_lies_in_its_interval(spark, data, model_path):
     (r,) = model_jobs.model_auc_interval(spark, data, model_path).collect()
     whole = model_jobs.evaluate_model_on_messages(spark, data, model_path).first()
     assert (r.rows, r.positives, r.auc) == (whole.rows, whole.positives, whole.auc) and r.lower < r.auc < r.upper <= 1
+
+
+def test_effects_are_what_a_typical_value_changes(spark, data, model_path):
+    out = model_jobs.explain_fraud_alerts(spark, data, model_path).toPandas()
+    assert len(out) and out.groupby(["partition", "offset"]).size().eq(28).all() and out.fraud_probability.gt(0.5).all()
+    means = duck(data).execute("SELECT " + ", ".join(f'avg("{c}") FILTER (isfinite("{c}"))' for c in FEATURES) + ' FROM txn_history WHERE "Class" = 0').fetchone()
+    # Score one record again by hand, with each feature changed in turn.
+    rows = out[(out.partition == out.partition[0]) & (out.offset == out.offset[0])].sort_values("rank")
+    values, typical = dict(zip(rows.feature, rows.value)), dict(zip(FEATURES, means))
+    changed = spark.createDataFrame([(c, *({**values, c: typical[c]}[f] for f in FEATURES)) for c in FEATURES], ["feature", *FEATURES])
+    found = {r.feature: r.fraud_probability for r in Mo.score(Mo.load_model(model_path), changed).collect()}
+    assert rows["rank"].tolist() == list(range(1, 29))
+    order = sorted(FEATURES, key=lambda c: (found[c], FEATURES.index(c)))
+    assert rows.feature.tolist() == order
+    assert all(abs(r.effect - (r.fraud_probability - found[r.feature])) < 1e-9 and abs(r.typical_value - typical[r.feature]) < 1e-9 for r in rows.itertuples())
