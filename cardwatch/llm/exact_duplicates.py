@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+MEETINGS = 64
+
 NO_FILE_TOO_OLD = "36500d"
 """By default a stream skips new files whose modification time is a week behind the newest file's."""
 
@@ -100,10 +102,13 @@ def exact_duplicates(spark: SparkSession, path: str, state_dir: str | None = Non
     rows = _rows(spark.read.parquet(path), digest)
     content = without_space(F.col("text"))
     hits = texts.where("copies > 1").select("digest")
+    # A digest may have very many texts: each task keeps two of them, and these meet in groups first.
     clashes = written(
         rows.join(hits, "digest", "left_semi")
-        .groupBy("digest")
+        .groupBy("digest", (F.spark_partition_id() % MEETINGS).alias("meeting"))
         .agg(F.min(content).alias("first"), F.max(content).alias("last"))
+        .groupBy("digest")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .where("first <> last")
         .select("digest"),
         "exact_duplicates",

@@ -23,7 +23,7 @@ from cardwatch.llm.boilerplate import without_boilerplate
 from cardwatch.llm.exact_duplicates import exact_duplicates
 from cardwatch.llm.language_model import score_texts
 from cardwatch.llm.languages import fit_languages, language_of
-from cardwatch.llm.mixing import mix_sources, mixed_documents, source_targets
+from cardwatch.llm.mixing import GOLDEN, mix_sources, mixed_documents, source_targets
 from cardwatch.llm.packing import pack_wide, unpack_wide
 from cardwatch.llm.personal_data import find_personal_data, passes_luhn, personal_data
 from cardwatch.llm.pieces import Encoder, decode_pieces, encode_pieces, load_vocabulary
@@ -189,11 +189,29 @@ def test_mixture(spark, root, odd, empty):
     rows = mix_sources(odd).collect()
     assert len(rows) == len(ODD) and all(r.taken <= 3 * r["size"] for r in rows)
     assert mix_sources(empty).collect() == [] == mixed_documents(empty).collect()
-    unique = odd.dropDuplicates(["doc_id"])
-    words = Counter()
-    for r in mixed_documents(unique).collect():
-        words[r.doc_id] += len(re.findall(WORDS, r.text))
-    assert words == Counter({r.doc_id: r.taken for r in mix_sources(unique).collect() if r.taken})
+    # Documents come whole, as often as is nearest to what the mix takes of them.
+    texts = {r.doc_id: r.text for r in odd.collect()}
+    mixed = mixed_documents(odd.dropDuplicates(["doc_id"])).collect()
+    assert mixed and all(r.text == texts[r.doc_id] and r.block == "x" for r in mixed)
+    copies = Counter(r.doc_id for r in mixed)
+    for r in mix_sources(odd.dropDuplicates(["doc_id"])).collect():
+        assert 2 * abs(copies[r.doc_id] * r["size"] - r.taken) <= 3 * r["size"]
+    nameless = spark.createDataFrame([(None, f"text {i % 2} of some words", "a") for i in range(6)], "doc_id long, text string, source string")
+    assert mixed_documents(nameless).count() <= 3 * 6
+
+
+def test_schedule_follows_golden_points(spark):
+    # So few words that each is a block: slot i goes to the source whose share of the total holds the i-th point.
+    sizes = {"a": 900, "b": 300, "c": 600}
+    docs = [(i, s, " ".join(["w"] * 30)) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 30))]
+    out = mix_sources(spark.createDataFrame(docs, "doc_id long, source string, text string")).collect()
+    target = {r.source: r.target for r in out}
+    total, edges = sum(sizes.values()), np.cumsum([target[s] for s in "abc"])
+    slots = sorted((slot, r.source) for r in out for p in r.pieces for slot in p.slots for _ in range(p["words"]))
+    want = ["abc"[int(np.searchsorted(edges, (i + 0.5) * GOLDEN % 1 * total, side="right"))] for i in range(total)]
+    assert [s for _, s in slots] == want and [i for i, _ in slots] == list(range(total))
+    for begin in range(0, total, 100):  # any stretch is close to the target mix
+        assert all(abs(want[begin : begin + 100].count(s) - 100 * target[s] / total) <= 3 for s in "abc")
 
 
 def test_targets_stop_at_three_times_a_source(spark):
