@@ -85,7 +85,7 @@ def _count(part: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     letters = np.bincount(text[code > 0], minlength=n)
     # One gap stands for any run of characters that are not letters.
     keep = code > 0
-    keep[1:] |= code[:-1] > 0
+    keep[1:] |= (code[:-1] > 0) & (text[1:] == text[:-1])
     code, text = code[keep].astype(np.uint64), text[keep]
     counts = np.zeros(n * WIDTH)
     shift = np.uint64(64 - WIDTH.bit_length() + 1)
