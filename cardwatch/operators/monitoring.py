@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.features import finite_features, usable_features
@@ -24,14 +24,18 @@ def capture_start(decoded: DataFrame) -> DataFrame:
     )
 
 
-def write_lag(writes: DataFrame, start_epoch: int, late_after: float = 600.0) -> DataFrame:
+def _lag(start_epoch: int | None) -> Column:
+    return F.unix_micros(F.col("write_ts")) / F.lit(1e6) - (F.lit(start_epoch).cast("double") + F.col("time"))
+
+
+def write_lag(writes: DataFrame, start_epoch: int | None, late_after: float = 600.0) -> DataFrame:
     """Per hour of the capture window: writes, lag percentiles, maximum lag and late writes.
 
     The lag of a write is ``write_ts`` minus (capture start + ``time``), in
-    seconds; a write is late when its lag exceeds ``late_after``.
+    seconds; a write is late when its lag exceeds ``late_after``.  Without a known
+    start, lags are null and no write is late.
     """
-    lag = F.unix_micros(F.col("write_ts")) / F.lit(1e6) - (F.lit(float(start_epoch)) + F.col("time"))
-    keyed = writes.where(has_key()).select(F.floor(F.col("time") / 3600).cast("long").alias("hour"), lag.alias("lag"))
+    keyed = writes.where(has_key()).select(F.floor(F.col("time") / 3600).cast("long").alias("hour"), _lag(start_epoch).alias("lag"))
     return keyed.groupBy("hour").agg(
         F.count(F.lit(1)).alias("writes"),
         F.percentile_approx("lag", 0.5, 10000).alias("median_lag"),
@@ -41,11 +45,10 @@ def write_lag(writes: DataFrame, start_epoch: int, late_after: float = 600.0) ->
     )
 
 
-def late_writes(writes: DataFrame, start_epoch: int, late_after: float = 600.0) -> DataFrame:
+def late_writes(writes: DataFrame, start_epoch: int | None, late_after: float = 600.0) -> DataFrame:
     """Each write applied more than ``late_after`` seconds after its transaction, with its lag."""
-    lag = F.unix_micros(F.col("write_ts")) / F.lit(1e6) - (F.lit(float(start_epoch)) + F.col("time"))
     return writes.where(has_key()).select(
-        "write_id", "batch_id", "time", "amount", "write_ts", "prediction", lag.alias("lag_seconds")
+        "write_id", "batch_id", "time", "amount", "write_ts", "prediction", _lag(start_epoch).alias("lag_seconds")
     ).where(F.col("lag_seconds") > F.lit(late_after))
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.functions.messages import decode_transactions
 from cardwatch.operators import monitoring as Mon
 from cardwatch.operators.messages import decoded_records
 from cardwatch.plans.history_jobs import _finite
 from cardwatch.plans.message_jobs import DECODED_CTE
 from cardwatch.schema import FEATURES
 from cardwatch.sources.tables import read_table
+from cardwatch.sources.topic import RECORD_ID
 
 ALERT_WRITE_LAG_SQL = (
     "WITH "
@@ -23,15 +25,21 @@ FROM w GROUP BY hour"""
 )
 
 
+def _capture_start(spark: SparkSession, data_dir: str) -> int | None:
+    """Epoch second at which the capture began, from the topic's records; None without a usable one."""
+    columns = [*RECORD_ID, "timestamp"]
+    records = read_table(spark, data_dir, "txn_messages").select(*columns, "value")
+    timed = decode_transactions(records, keep=columns, fields=["Time"]).dropDuplicates(RECORD_ID)
+    return Mon.capture_start(timed).first()["start_epoch"]
+
+
 def alert_write_lag(spark: SparkSession, data_dir: str, late_after: float = 600.0) -> DataFrame:
     """Per hour of the capture window: how long alert writes took to reach the store.
 
     The capture start is estimated from the topic (median of record create
     time minus ``Time``); one number reaches the driver.
     """
-    decoded = decoded_records(read_table(spark, data_dir, "txn_messages"))
-    start = Mon.capture_start(decoded).first()["start_epoch"]
-    return Mon.write_lag(read_table(spark, data_dir, "alert_writes"), int(start or 0), late_after)
+    return Mon.write_lag(read_table(spark, data_dir, "alert_writes"), _capture_start(spark, data_dir), late_after)
 
 
 LATE_ALERT_WRITES_SQL = (
@@ -47,9 +55,7 @@ SELECT * FROM w WHERE lag_seconds > 600"""
 
 def late_alert_writes(spark: SparkSession, data_dir: str, late_after: float = 600.0) -> DataFrame:
     """The individual alert writes applied more than ``late_after`` seconds after their transaction."""
-    decoded = decoded_records(read_table(spark, data_dir, "txn_messages"))
-    start = Mon.capture_start(decoded).first()["start_epoch"]
-    return Mon.late_writes(read_table(spark, data_dir, "alert_writes"), int(start or 0), late_after)
+    return Mon.late_writes(read_table(spark, data_dir, "alert_writes"), _capture_start(spark, data_dir), late_after)
 
 
 _FEATURE_LIST = ", ".join(f'"{f}"' for f in FEATURES)

@@ -115,10 +115,14 @@ def test_one_class_training_is_rejected(spark):
 
 
 def test_tie_at_half_predicts_genuine(spark):
-    # A probability of exactly 0.5 is not above the decision threshold.
-    df = spark.createDataFrame([(0.5,), (0.5000001,), (0.4999,)], "fraud_probability double")
-    got = df.select((F.col("fraud_probability") > 0.5).cast("double").alias("p")).collect()
-    assert [r.p for r in got] == [0.0, 1.0, 0.0]
+    # One tree without a split gives every row the class shares of its training rows: half and half, then 3 to 2.
+    columns = ", ".join([*(f"V{i} double" for i in range(1, 29)), "Class double"])
+    rows = lambda labels: spark.createDataFrame([(*[1.0] * 28, y) for y in labels], columns)
+    for labels, want in (([0.0, 1.0, 0.0, 1.0], (0.5, 0.0)), ([1.0, 1.0, 1.0, 0.0, 0.0], (0.6, 1.0))):
+        forest = Mo.build_pipeline([f"V{i}" for i in range(1, 29)], numTrees=1, maxDepth=0)
+        forest.getStages()[-1].setBootstrap(False)
+        scored = Mo.score(forest.fit(rows(labels)), rows([0.0]), keep=[]).first()
+        assert tuple(scored) == pytest.approx(want)
 
 
 def test_flagged_report_is_newest_first(spark, root, scratch):

@@ -56,3 +56,11 @@ def test_model_score_by_hour(spark, root, scratch):
         assert g.high_risk == sum(r.fraud_probability > 0.8 for r in rs)
         assert g.labelled_fraud == sum(r.Class == 1.0 for r in rs)
         assert abs(g.avg_probability - sum(r.fraud_probability for r in rs) / len(rs)) < 1e-12
+
+
+def test_lags_are_unknown_without_a_usable_record(spark, root, scratch):
+    for table, rows in (("txn_messages", 0), ("alert_writes", 50)):
+        spark.read.parquet(f"{root}/sf0.001/{table}.parquet").limit(rows).write.parquet(f"{scratch}/{table}.parquet")
+    hours = J.alert_write_lag(spark, scratch).collect()
+    assert hours and all((r.median_lag, r.max_lag, r.late_writes) == (None, None, 0) for r in hours)
+    assert J.late_alert_writes(spark, scratch).isEmpty()
