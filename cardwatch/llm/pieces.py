@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardwatch.llm.words import kept_helper
+
 GAP = "▁"
 """Stands for a space inside pieces."""
 _LETTER = r"[^\W\d_¹²³]"
@@ -302,23 +304,12 @@ class Encoder:
         return b"".join(map(self.v.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(key: int, vocabulary: Vocabulary) -> Encoder:
-    # One per worker process: what it knows of pairs of pieces serves later tasks too.
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(vocabulary)
-    return _encoders[key]
-
-
 def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
     """Piece ids of each whole text as array<int>; null and empty texts have none."""
     key = hash(tuple(vocabulary.ids))
 
     def run(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(key, vocabulary)
+        encoder = kept_helper(key, lambda: Encoder(vocabulary))
         found = [ids for at in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))

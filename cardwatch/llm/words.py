@@ -6,11 +6,12 @@ tab, form feed and carriage return, with the letters A-Z taken as a-z.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 CHUNK_BYTES = 1 << 20
 """Texts are hashed in runs of about this many bytes, which bounds the scratch arrays."""
@@ -51,6 +52,28 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table
 
 
+_helpers: dict[object, tuple[int | None, object]] = {}
+
+
+def _stage() -> int | None:
+    context = TaskContext.get()
+    return context.stageId() if context else None
+
+
+def kept_helper(key: object, make: Callable[[], object]) -> object:
+    """A large object that a worker process keeps from batch to batch and from task to task of one stage."""
+    helper = _helpers[key][1] if key in _helpers else make()
+    _helpers.clear()
+    _helpers[key] = _stage(), helper
+    return helper
+
+
+def _drop_helpers_of_other_stages() -> None:
+    # Spark uses worker processes again for later stages, which need the memory.
+    for key in [key for key, (stage, _) in _helpers.items() if stage != _stage()]:
+        del _helpers[key]
+
+
 class Words(NamedTuple):
     """The words of some texts: ``hashes[starts[i]:starts[i + 1]]`` are those of text ``first + i``."""
 
@@ -61,6 +84,7 @@ class Words(NamedTuple):
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array and the offsets of its texts; null counts as empty."""
+    _drop_helpers_of_other_stages()
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")

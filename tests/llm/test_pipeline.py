@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cardwatch.llm import words
 from corpus_pipeline import STAGES
 
 BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -55,3 +57,16 @@ def test_pipeline_ends_in_tokens(spark, root):
     sizes = out.agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("tokens"), F.countDistinct("doc_id").alias("ids")).first()
     assert sizes.ids > 500 and sizes.tokens > 100 * sizes.rows
     assert spark.conf.get(BATCH) == before
+
+
+def test_workers_drop_helpers_of_earlier_stages(monkeypatch):
+    made = []
+    make = lambda: made.append(1) or len(made)
+    monkeypatch.setattr(words, "_stage", lambda: 1)
+    text = pa.array(["a text"])
+    assert words.kept_helper("k", make) == words.kept_helper("k", make) == 1
+    words.text_bytes(text)
+    assert words.kept_helper("k", make) == 1
+    monkeypatch.setattr(words, "_stage", lambda: 2)
+    words.text_bytes(text)
+    assert words.kept_helper("k", make) == 2
