@@ -174,6 +174,7 @@ class Encoder:
         self.grown: dict[str, tuple[list, list] | None] = {}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.last: tuple[pa.Array, pa.Array] | None = None
         self.unit = re.compile(next(pattern for pattern, joined in UNITS if not any(re.search(joined, p) for p in vocabulary.ids)))
 
     def growth(self, piece: str) -> tuple[list, list] | None:
@@ -300,6 +301,22 @@ class Encoder:
             self.words, self.older = {}, self.words
         return found
 
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text as a list array.
+
+        Spark asks for the same batch again for every Python function that takes
+        the ids, so the last answer is kept.
+        """
+        if self.last is None or not self.last[0].equals(texts):
+            self.last = None
+            ids, ends = bytearray(), [0]
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                for found in self.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist()):
+                    ids += found
+                    ends.append(len(ids) // 4)
+            self.last = texts, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return self.last[1]
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.v.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -309,10 +326,7 @@ def encode_pieces(text: Column, vocabulary: Vocabulary) -> Column:
     key = hash(tuple(vocabulary.ids))
 
     def run(texts: pa.Array) -> pa.Array:
-        encoder = kept_helper(key, lambda: Encoder(vocabulary))
-        found = [ids for at in range(0, len(texts), TEXTS_AT_ONCE) for ids in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return kept_helper(key, lambda: Encoder(vocabulary)).encode_column(texts)
 
     return F.arrow_udf(run, "array<int>")(text)
 

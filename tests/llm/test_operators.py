@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -253,6 +254,18 @@ def test_pieces_match_the_reference_encoder(spark, odd):
     assert all(r.back == (r.text or "") for r in out.collect())
 
 
+def test_a_batch_is_encoded_once_for_all_that_use_its_ids(monkeypatch):
+    model = sentencepiece.SentencePieceProcessor(model_file=token_file("piece_bpe_32k.model"))
+    encoder, seen = Encoder(load_vocabulary(token_file("piece_bpe_32k.model"))), []
+    encode = encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda texts: seen.append(texts) or encode(texts))
+    batches = [["one two", None, ""], ["one two", "", None], ["one", "two", "three"], []]
+    for texts in batches:
+        for _ in range(2):
+            assert encoder.encode_column(pa.array(texts, pa.string())).to_pylist() == [model.encode(t or "") for t in texts]
+    assert seen == batches[:3]
+
+
 def test_token_files_come_back(spark, root, odd, empty, scratch):
     with open(token_file("word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
