@@ -37,7 +37,7 @@ LEAST_LENGTH, LENGTH_SHARE = 10, 90
 """Long documents gain less: their length counts as this much, plus this much for each mean length."""
 
 INDEX = (
-    "docs array<long>, lengths binary, terms binary, counts binary, lists binary, "
+    "docs array<long>, block int, lengths binary, terms binary, counts binary, lists binary, "
     "first binary, last binary, peak binary, places binary, times binary"
 )
 
@@ -121,7 +121,8 @@ def _shards(n_docs: int, n_terms: int) -> Callable:
         packed = {name: values.tobytes() for name, values in columns.items()}
         packed["places"], packed["times"] = pack_blocks(doc - np.repeat(first, size), size), pack_blocks(times, size)
         docs = pa.array([np.concatenate(ids)], pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([docs, *(pa.array([v], pa.binary()) for v in packed.values())], ["docs", *packed])
+        block = pa.array([BLOCK], pa.int32())
+        return pa.RecordBatch.from_arrays([docs, block, *(pa.array([v], pa.binary()) for v in packed.values())], ["docs", "block", *packed])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, sizes, hashes, held = [], [], [], 0
@@ -171,8 +172,8 @@ class Shard:
         self.first, self.last, self.peak = (read(name).astype(np.int64) for name in ("first", "last", "peak"))
         counts = read("counts").astype(np.int64)
         self.ends = np.append(self.lists[1:], len(self.first))
-        sizes = np.full(len(self.first), BLOCK)
-        sizes[self.ends - 1] = (counts - 1) % BLOCK + 1  # only a list's last block isn't full
+        sizes = np.full(len(self.first), row["block"])
+        sizes[self.ends - 1] = (counts - 1) % row["block"] + 1  # only a list's last block isn't full
         self.places, self.times = Packed(row["places"], sizes), Packed(row["times"], sizes)
         self.best = np.maximum.reduceat(self.peak, self.lists)
 
