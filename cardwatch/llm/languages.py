@@ -214,4 +214,5 @@ def language_of(text: Column, model: LanguageModel, share: float = 0.7) -> Colum
         accepted = np.concatenate(enough) if enough else np.zeros(0, bool)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(accepted, pa.bool_())], fields=list(kind))
 
-    return F.arrow_udf(classify, "language string, similarity double, accepted boolean")(text)
+    # Spark would call a deterministic function twice, for the filter on ``accepted`` and for the rows left, in two workers a task.
+    return F.arrow_udf(classify, "language string, similarity double, accepted boolean").asNondeterministic()(text)

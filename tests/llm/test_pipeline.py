@@ -51,6 +51,15 @@ def test_stage_copes_with_odd_tables(spark, docs, name, stage):
         assert ids == KEPT[name]
 
 
+def test_language_of_a_text_is_found_once(spark, docs, capsys):
+    before = spark.conf.get(BATCH)
+    try:
+        corpus_pipeline.keep_known_languages(spark, docs, "").explain()
+    finally:
+        spark.conf.set(BATCH, before)
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_pipeline_ends_in_tokens(spark, root):
     before = spark.conf.get(BATCH)
     out = corpus_pipeline.run(spark, os.path.join(root, "sf0.01"))
