@@ -28,7 +28,7 @@ from cardwatch.llm.mixing import GOLDEN, mix_sources, mixed_documents, source_ta
 from cardwatch.llm.packing import pack_wide, unpack_wide
 from cardwatch.llm.personal_data import find_personal_data, passes_luhn, personal_data
 from cardwatch.llm.pieces import Encoder, decode_pieces, encode_pieces, load_vocabulary
-from cardwatch.llm.token_files import token_file_index, write_token_files
+from cardwatch.llm.token_files import WordTokenizer, token_file_index, write_token_files
 from cardwatch.llm.vector_search import top_k
 from tests.llm.conftest import ODD, SCHEMA
 
@@ -279,3 +279,35 @@ def test_token_files_come_back(spark, root, odd, empty, scratch):
             want.append((r.doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
             start += len(ids)
         assert sorted(map(tuple, token_file_index(spark, f"{scratch}/{name}").collect())) == want
+
+
+def test_word_by_word_ids_match_the_tokenizer(monkeypatch):
+    with open(token_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer, rng = Tokenizer.from_str(definition), random.Random(6)
+    # Made up for the test: contractions, marks on both sides, letters that change length, and all kinds of white space.
+    parts = ["the", "THE", "Word", "é", "e\u0301", "İ", "\u0958", "ΣΑΣ", "日本", "\u0915\u093f", "1", "²", "'", "'s", "'LL", ".", ",", "?!", "$$$", '"', "-", "_", "<", "\u0338", "😀"]
+    parts += [" ", "  ", "\n", *map(chr, range(33)), "\x7f", "\x85", "\xa0", "\u2003", "\u2028", "\u3000", "\ufeff"] + [" "] * 20
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(6000)] + [None, "", " "]
+    want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    monkeypatch.setattr("cardwatch.llm.token_files.REMEMBERED", 3000)
+    encoder = WordTokenizer(definition, 2)
+    for at in range(0, len(texts), 1000):
+        ids, sizes = encoder.encode(pa.array(texts[at : at + 1000], pa.string()))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == want[at : at + 1000]
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_marks():
+    with open(token_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = WordTokenizer(f.read(), 2)
+    tokenizer, seen = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(word for text in texts for word in text.split())
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    for texts in (["Some words, some WORDS!", "words?!"], ["some! words", "Words,"]):
+        encoder.encode(pa.array(texts))
+    assert sorted(seen) == ["!", ",", "?!", "some", "words"]
